@@ -13,11 +13,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martworks.plans import categories, customers, feeds, orders, products, quality, reports
+from martworks.plans import categories, customers, feeds, loads, orders, products, quality, reports
+from martworks.plans.initial import initial_load
+from martworks.plans.marts import (
+    build_incremental_mart,
+    build_marts,
+    daily_refresh,
+    materialize_mart_by_month,
+    refresh_incremental_mart,
+)
 from martworks.plans.sales import MART_TABLE, sales_analysis
 from martworks.schema import SHOP_TABLES
 from martworks.sources.materialize import materialize
-from martworks.sources.stores import CatalogStore, FolderStore
+from martworks.sources.replicate import replicate_table, replicate_tables, replication_audit
+from martworks.sources.stores import CatalogStore, FolderStore, read_query, read_table
 
 AS_OF = dt.datetime(2025, 1, 1)
 
@@ -262,3 +271,115 @@ def late_order_rows(spark, root):
 
 def feed_lag_quantiles(spark, root):
     return feeds.feed_lag_quantiles(_read(spark, root, "order_feed"))
+
+
+# --- stores and replication ---------------------------------------------------------
+
+def _source(spark: SparkSession, root: str) -> CatalogStore:
+    """The folder's shop tables registered in place as a catalog database (nothing copied)."""
+    return CatalogStore.attach(spark, root, SHOP_TABLES, "shop")
+
+
+def _working_copy(spark: SparkSession, root: str, tables: list[str] | tuple[str, ...], label: str) -> CatalogStore:
+    """A fresh catalog store holding full copies of ``tables``, for jobs that write to them."""
+    store = CatalogStore.create(spark, label)
+    folder = FolderStore(root)
+    for t in tables:
+        replicate_table(spark, folder, t, store, t)
+    return store
+
+
+# DuckDB statements of what the copy and scan jobs return: their sources, whole.
+REPLICATED_ORDERS_SQL = "SELECT * FROM shop_orders"
+SCANNED_USERS_SQL = "SELECT * FROM shop_users"
+
+
+def replicate_one(spark, root):
+    """Copy ``shop_orders`` in full to another store and return the target's rows."""
+    target = CatalogStore.create(spark, "replica")
+    replicate_table(spark, _source(spark, root), "shop_orders", target, "shop_orders")
+    return target.read(spark, "shop_orders")
+
+
+def replicate_all(spark, root):
+    """Copy every table named by the shipped import specs; one row per copy with its row count."""
+    return replicate_tables(spark, IMPORT_SPECS, {"shop": _source(spark, root),
+                                                   "replica": CatalogStore.create(spark, "replica")})
+
+
+def replication_audit_job(spark, root):
+    """Copy the five tables, then verify each target holds exactly its source's rows."""
+    source, replica = _source(spark, root), CatalogStore.create(spark, "replica")
+    replicate_tables(spark, IMPORT_SPECS, {"shop": source, "replica": replica})
+    return replication_audit(spark, [(t, source, t, replica, t) for t in SHOP_TABLES])
+
+
+def table_scan(spark, root):
+    """Read ``shop_users`` whole through a named store."""
+    return read_table(spark, _source(spark, root), "shop_users")
+
+
+PENDING_ORDERS_QUERY = "SELECT order_id, user_id, total_amount FROM shop_orders WHERE status = 'Pending'"
+
+
+def query_scan(spark, root):
+    """Run a SELECT on the store holding ``shop_orders``."""
+    return read_query(spark, _source(spark, root), PENDING_ORDERS_QUERY)
+
+
+# --- marts -------------------------------------------------------------------------
+
+def build_sql_marts(spark, root):
+    """Build the marts of the shipped insert specs from their SQL files, over the stored tables."""
+    return build_marts(spark, MART_SPECS, _source(spark, root))[MART_TABLE]
+
+
+def materialize_mart_by_month_job(spark, root):
+    return materialize_mart_by_month(mart(spark, root), CatalogStore.create(spark, "monthly_mart"))
+
+
+def daily_refresh_job(spark, root):
+    """Replicate, rebuild the mart from the copies, write the four reports; return the mart."""
+    replica = CatalogStore.create(spark, "daily")
+    return daily_refresh(spark, IMPORT_SPECS, {"shop": _source(spark, root), "replica": replica}, replica)
+
+
+def incremental_mart_refresh(spark, root):
+    """Build the mart, load the order and line feeds, then add mart rows for the new lines only."""
+    store = _working_copy(spark, root, SHOP_TABLES, "incremental")
+    build_incremental_mart(spark, store)
+    loads.load_order_batches(_read(spark, root, "order_feed"), store.read(spark, "shop_users"), store)
+    loads.load_detail_batches(_read(spark, root, "detail_feed"), store.read(spark, "shop_orders"),
+                              store.read(spark, "products"), store)
+    return refresh_incremental_mart(spark, store)
+
+
+# --- checked loads -------------------------------------------------------------------
+
+def load_user_batches(spark, root):
+    store = _working_copy(spark, root, ["shop_users"], "user_load")
+    return loads.load_user_batches(_read(spark, root, "user_feed"), store, AS_OF)
+
+
+def load_order_batches(spark, root):
+    store = _working_copy(spark, root, ["shop_orders"], "order_load")
+    return loads.load_order_batches(_read(spark, root, "order_feed"), _read(spark, root, "shop_users"), store)
+
+
+def load_detail_batches(spark, root):
+    store = _working_copy(spark, root, ["order_details"], "line_load")
+    return loads.load_detail_batches(_read(spark, root, "detail_feed"), _read(spark, root, "shop_orders"),
+                                     _read(spark, root, "products"), store)
+
+
+def load_violation_report(spark, root):
+    r = {t: _read(spark, root, t) for t in ("user_feed", "order_feed", "detail_feed", "shop_users",
+                                            "shop_orders", "products", "order_details")}
+    return loads.load_violation_report(r["user_feed"], r["order_feed"], r["detail_feed"], r["shop_users"],
+                                       r["shop_orders"], r["products"], r["order_details"], AS_OF)
+
+
+def initial_load_job(spark, root):
+    """Offer the stored rows of all five tables to a checked initial load into an empty store."""
+    frames = {t: _read(spark, root, t) for t in SHOP_TABLES}
+    return initial_load(spark, frames, CatalogStore.create(spark, "initial"))

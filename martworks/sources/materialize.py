@@ -37,3 +37,27 @@ def materialize(df: DataFrame, store, table: str, partition_by: list[str] | None
         spark.sql(f"ALTER TABLE {store.qualified(table)} RECOVER PARTITIONS")
     spark.catalog.refreshTable(store.qualified(table))
     return spark.table(store.qualified(table))
+
+
+def stage(df: DataFrame, store, table: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` to a new staging table next to ``table`` and return its name."""
+    staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
+    writer = df.write.format("parquet").mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(store.qualified(staging))
+    return staging
+
+
+def swap_in(spark, store, staged: dict[str, str]) -> None:
+    """Rename every staged table into place, one catalog rename per table.
+
+    All data is already written when this runs, so the swaps take moments;
+    previous versions are kept under ``__replaced_<id>`` names.
+    """
+    tag = uuid.uuid4().hex[:12]
+    for table, staging in staged.items():
+        if store.exists(spark, table):
+            spark.sql(f"ALTER TABLE {store.qualified(table)} RENAME TO {store.qualified(f'{table}__replaced_{tag}')}")
+        spark.sql(f"ALTER TABLE {store.qualified(staging)} RENAME TO {store.qualified(table)}")
+        spark.catalog.refreshTable(store.qualified(table))

@@ -216,3 +216,40 @@ class JdbcStore(Store):
 
     def identity(self, table):
         return f"jdbc:{self.url}/{table}".lower()
+
+
+def read_table(spark: SparkSession, store: Store, table: str, partitioning: Partitioning | None = None) -> DataFrame:
+    """Read a whole table from a named store, in parallel where the store allows it."""
+    return store.read(spark, table, partitioning)
+
+
+def read_query(spark: SparkSession, store: Store, statement: str, partitioning: Partitioning | None = None) -> DataFrame:
+    """Return the rows of a SELECT statement run on a store."""
+    if isinstance(store, JdbcStore):
+        return store.query(spark, statement, partitioning)
+    if isinstance(store, CatalogStore):
+        return store.sql(spark, statement)
+    raise TypeError(f"{type(store).__name__} cannot run SQL")
+
+
+def write_table(df: DataFrame, store: Store, table: str, mode: str = "overwrite", keep_schema: bool = False) -> None:
+    """Write a frame to a store's table: replace it (by default with the frame's schema) or append.
+
+    A replacement whose input reads the target itself is refused before
+    anything runs, because the target would be emptied before it is read.
+    """
+    if mode == "overwrite" and _reads_table(df, store, table):
+        raise ValueError(f"refusing to overwrite {table!r} with a frame that reads it")
+    store.write(df, table, mode=mode, keep_schema=keep_schema)
+
+
+def _reads_table(df: DataFrame, store: Store, table: str) -> bool:
+    """Whether ``df``'s plan scans ``store``'s ``table``."""
+    plan = df._jdf.queryExecution().analyzed().toString().lower()
+    if isinstance(store, CatalogStore):
+        return f"{store.database}.{table}".lower() in plan.replace("`", "")
+    if isinstance(store, FolderStore):
+        return store.path(table).lower() in plan
+    if isinstance(store, JdbcStore):
+        return store.url.lower() in plan and table.lower() in plan
+    return False
