@@ -24,9 +24,11 @@ from martworks.plans.marts import (
 )
 from martworks.plans.sales import MART_TABLE, sales_analysis
 from martworks.schema import SHOP_TABLES
+from martworks.session import run_location
 from martworks.sources.materialize import materialize
 from martworks.sources.replicate import replicate_table, replicate_tables, replication_audit
 from martworks.sources.stores import CatalogStore, FolderStore, read_query, read_table
+from martworks.streaming import feeds as streams
 
 AS_OF = dt.datetime(2025, 1, 1)
 
@@ -383,3 +385,78 @@ def initial_load_job(spark, root):
     """Offer the stored rows of all five tables to a checked initial load into an empty store."""
     frames = {t: _read(spark, root, t) for t in SHOP_TABLES}
     return initial_load(spark, frames, CatalogStore.create(spark, "initial"))
+
+
+# --- streams -------------------------------------------------------------------------
+
+def _feed_path(root: str, feed: str) -> str:
+    return FolderStore(root).path(feed)
+
+
+def _dedup_to_folder(spark: SparkSession, root: str, feed: str, base: str) -> str:
+    rows = f"{base}/rows"
+    streams.await_query(streams.write_rows(streams.dedup_feed(streams.read_feed(spark, _feed_path(root, feed))),
+                                           rows, f"{base}/dedup_checkpoint"))
+    return rows
+
+
+def order_feed_dedup_stream(spark, root):
+    """Stream the order feed and keep each row once; return everything the stream passed on."""
+    rows = _dedup_to_folder(spark, root, "order_feed", run_location(spark, "order_dedup"))
+    return spark.read.parquet(rows)
+
+
+def status_counts_stream(spark, root):
+    """Continuously count distinct order feed rows per raw status; return the final counts."""
+    base = run_location(spark, "status_counts")
+    rows = _dedup_to_folder(spark, root, "order_feed", base)
+    store = CatalogStore.create(spark, "status_counts")
+    streams.await_query(streams.write_table_per_batch(
+        streams.status_counts(streams.read_feed(spark, rows)), store, "status_counts", f"{base}/counts_checkpoint"))
+    return store.read(spark, "status_counts")
+
+
+def hourly_order_counts_stream(spark, root):
+    """Count feed orders and amounts in event-time hours, late rows included; return all windows."""
+    base = run_location(spark, "hourly_counts")
+    rows = _dedup_to_folder(spark, root, "order_feed", base)
+    store = CatalogStore.create(spark, "hourly_counts")
+    streams.await_query(streams.write_table_per_batch(
+        streams.hourly_order_counts(streams.read_feed(spark, rows)), store, "hourly_counts",
+        f"{base}/windows_checkpoint", mode="update", upsert_key=["window"]))
+    return streams.hourly_result(store.read(spark, "hourly_counts"))
+
+
+def _enriched_to_folder(spark: SparkSession, root: str, base: str) -> str:
+    out = f"{base}/lines"
+    lines = streams.dedup_feed(streams.read_feed(spark, _feed_path(root, "detail_feed")))
+    t = {n: _read(spark, root, n) for n in SHOP_TABLES}
+    enriched = streams.enrich_details(lines, t["shop_users"], t["shop_orders"], t["products"], t["product_categories"])
+    streams.await_query(streams.write_rows(enriched, out, f"{base}/enrich_checkpoint"))
+    return out
+
+
+def detail_feed_enrich_stream(spark, root):
+    """Stream raw order lines into mart-shaped rows joined to the stored tables."""
+    return spark.read.parquet(_enriched_to_folder(spark, root, run_location(spark, "enrich")))
+
+
+def revenue_by_category_stream(spark, root):
+    """Keep a running revenue per category name as order lines stream in; return the final totals."""
+    base = run_location(spark, "category_stream")
+    lines = _enriched_to_folder(spark, root, base)
+    store = CatalogStore.create(spark, "category_stream")
+    streams.await_query(streams.write_table_per_batch(
+        streams.revenue_by_category(streams.read_feed(spark, lines)), store, "revenue_by_category",
+        f"{base}/revenue_checkpoint"))
+    return store.read(spark, "revenue_by_category")
+
+
+def restartable_order_load(spark, root):
+    """Run the checked order load over the order feed as a stream; return every appended order."""
+    base = run_location(spark, "order_stream_load")
+    store = _working_copy(spark, root, ["shop_orders"], "order_stream_load")
+    streams.await_query(streams.restartable_order_load(
+        streams.read_feed(spark, _feed_path(root, "order_feed")), _read(spark, root, "shop_users"), store,
+        f"{base}/checkpoint"))
+    return store.read(spark, loads.log_table("shop_orders"))

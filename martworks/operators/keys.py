@@ -7,7 +7,9 @@ within their range, and adds the running count of all earlier ranges.  The
 per-range counts have one row per range (a fixed, small number), so that table
 is broadcast.  Hot values of the leading column do not matter: range
 boundaries are drawn from the full sort key, so a large batch spreads over
-many ranges.
+many ranges.  The numbered ranges are written once to the checkpoint folder,
+so the counts and the numbering always see the same layout, also when tasks
+are retried or executors lost.
 """
 
 from __future__ import annotations
@@ -40,6 +42,9 @@ def assign_keys(
         .withColumn("_mw_range", F.spark_partition_id())
         .withColumn("_mw_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
+    # Range bounds come from sampling, and positions from the physical layout:
+    # both must be read from one materialization, never recomputed per use.
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_mw_range").agg(F.count(F.lit(1)).alias("_mw_rows"))
     running = Window.orderBy("_mw_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

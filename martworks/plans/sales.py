@@ -55,12 +55,13 @@ def with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.join(products, "product_id", "inner")
 
 
-def project_sales(joined: DataFrame) -> DataFrame:
-    """The fifteen mart columns in order, with the exact line total."""
+def project_sales(joined: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The fifteen mart columns in order, with the exact line total, then any ``extra`` columns."""
     return joined.select(
         *MART_COLUMNS[:13],
         line_total("quantity", "price_per_unit").alias("total_price_per_product"),
         "order_status",
+        *extra,
     )
 
 

@@ -125,7 +125,7 @@ class CatalogStore(Store):
             raise ValueError(f"unsupported write mode {mode!r}")
 
     def exists(self, spark, table):
-        return bool(spark.catalog.tableExists(table, self.database))
+        return bool(spark.catalog.tableExists(f"`{self.database}`.`{table}`"))
 
     def identity(self, table):
         return f"catalog:{self.database}.{table}".lower()
