@@ -102,8 +102,15 @@ class CatalogStore(Store):
         return f"`{self.database}`.`{table}`"
 
     def read(self, spark, table, partitioning=None):
+        # Appends may come from other sessions (a streaming query's), whose
+        # writes do not invalidate this session's cached file listing.
+        spark.catalog.refreshTable(self.qualified(table))
         return spark.table(self.qualified(table))
 
+    def refresh(self, spark: SparkSession, table: str) -> None:
+        """Drop cached file listings of ``table`` in this session."""
+        spark.catalog.refreshTable(self.qualified(table))
+
     def write(self, df, table, mode="overwrite", keep_schema=False):
         from martworks.sources.materialize import materialize
 
@@ -118,6 +125,8 @@ class CatalogStore(Store):
                 df.select(*declared).write.insertInto(self.qualified(table))
             else:
                 df.write.mode("append").saveAsTable(self.qualified(table))
+            # Other sessions (a streaming query's, say) may hold the old file listing.
+            df.sparkSession.catalog.refreshTable(self.qualified(table))
         elif mode == "ignore":
             if not self.exists(df.sparkSession, table):
                 df.write.mode("ignore").saveAsTable(self.qualified(table))

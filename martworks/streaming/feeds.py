@@ -30,11 +30,6 @@ from martworks.plans.loads import load_order_batches
 from martworks.plans.sales import project_sales, with_categories, with_users
 from martworks.sources.materialize import materialize
 
-# Lateness the hourly windows accept: rows may be ordered up to forty days
-# before they arrive, plus the feed's fifteen minutes of delivery delay.
-HOURLY_LATENESS = "41 days"
-
-
 def stream_source(path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a one-file glob."""
     if os.path.isdir(path) or not path.endswith(".parquet"):
@@ -98,12 +93,18 @@ def status_counts(rows: DataFrame) -> DataFrame:
 
 
 def hourly_order_counts(rows: DataFrame) -> DataFrame:
-    """Orders and amounts per aligned event-time hour, accepting rows up to the lateness bound."""
+    """Orders and amounts per aligned event-time hour, however late a row arrives.
+
+    No watermark is set on purpose.  Rows may arrive up to forty days after
+    their order time, and micro-batches need not follow arrival order, so an
+    event-time watermark could run ahead and drop rows that are on time by
+    arrival.  The aggregation state is one row per hour of order history
+    (24 a day), which stays small whatever the data volume, so keeping every
+    window open costs little and loses nothing.
+    """
     typed = rows.select(parse_timestamp("order_date").alias("event_time"),
                         parse_money("total_amount").alias("amount")).filter(F.col("event_time").isNotNull())
-    typed = typed.withColumn("event_time", F.col("event_time").cast("timestamp"))
-    return (typed.withWatermark("event_time", HOURLY_LATENESS)
-            .groupBy(F.window("event_time", "1 hour"))
+    return (typed.groupBy(F.window("event_time", "1 hour"))
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
 
 
