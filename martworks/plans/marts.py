@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,11 +68,12 @@ def materialize_mart_by_month(mart: DataFrame, store: CatalogStore, table: str =
     return stored.select(*MART_COLUMNS, "order_month")
 
 
+# The four reports the daily chain writes, by table name.
 REPORT_TABLES = {
-    "revenue_by_category": lambda m: reports.revenue_by_category(m),
-    "top_customers": lambda m: reports.top_customers(m),
-    "top_products": lambda m: reports.top_products(m),
-    "order_status_share": lambda m: reports.order_status_share(m),
+    "revenue_by_category": reports.revenue_by_category,
+    "top_customers": reports.top_customers,
+    "top_products": reports.top_products,
+    "order_status_share": reports.order_status_share,
 }
 
 
@@ -99,16 +102,20 @@ def _watermarks(spark: SparkSession, store: CatalogStore, table: str) -> tuple[i
     """Largest line id and order id the mart has considered so far."""
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {store.qualified(table + BASE_SUFFIX)}").collect()}
     line_hwm, order_hwm = int(props["martworks.max_line_id"]), int(props["martworks.max_order_id"])
-    for t in spark.catalog.listTables(store.database):
-        if t.name.startswith(table + DELTA_PREFIX):
-            _, line_to, order_to = t.name[len(table + DELTA_PREFIX):].split("_")
-            line_hwm, order_hwm = max(line_hwm, int(line_to)), max(order_hwm, int(order_to))
+    for name in _deltas(spark, store, table):
+        line_to, order_to = name[len(table + DELTA_PREFIX):].split("_")
+        line_hwm, order_hwm = max(line_hwm, int(line_to)), max(order_hwm, int(order_to))
     return line_hwm, order_hwm
 
 
+def _deltas(spark: SparkSession, store: CatalogStore, table: str) -> list[str]:
+    """Names of the delta tables added to the mart, ``<table>__lines_<line id>_<order id>``."""
+    pattern = re.compile(re.escape(table + DELTA_PREFIX) + r"\d+_\d+")
+    return sorted(t.name for t in spark.catalog.listTables(store.database) if pattern.fullmatch(t.name))
+
+
 def _publish_view(spark: SparkSession, store: CatalogStore, table: str) -> None:
-    parts = [table + BASE_SUFFIX] + sorted(
-        t.name for t in spark.catalog.listTables(store.database) if t.name.startswith(table + DELTA_PREFIX))
+    parts = [table + BASE_SUFFIX] + _deltas(spark, store, table)
     cols = ", ".join(MART_COLUMNS)
     union = "\nUNION ALL\n".join(f"SELECT {cols} FROM {store.qualified(p)}" for p in parts)
     spark.sql(f"CREATE OR REPLACE VIEW {store.qualified(table)} AS {union}")

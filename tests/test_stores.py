@@ -166,3 +166,22 @@ def test_jdbc_options_keep_credentials_out_of_the_url():
     assert opts["sslmode"] == "require" and opts["numPartitions"] == "8" and opts["preferTimestampNTZ"] == "true"
     assert store.write_options("t", keep_schema=True)["truncate"] == "true"
     assert "truncate" not in store.write_options("t", keep_schema=False)
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, data_root):
+    from conftest import rows_of
+    from martworks.plans import loads
+    from martworks.plans.marts import build_incremental_mart, mart_from_store, refresh_incremental_mart
+
+    folder = FolderStore(f"{data_root}/sf0.001")
+    store = CatalogStore.create(spark, "incremental_test")
+    for t in SHOP_TABLES:
+        replicate_table(spark, folder, t, store)
+    build_incremental_mart(spark, store)
+    loads.load_order_batches(folder.read(spark, "order_feed"), store.read(spark, "shop_users"), store)
+    loads.load_detail_batches(folder.read(spark, "detail_feed"), store.read(spark, "shop_orders"),
+                              store.read(spark, "products"), store)
+    refreshed = refresh_incremental_mart(spark, store)
+    expected = rows_of(mart_from_store(spark, store))
+    assert rows_of(refreshed) == expected
+    assert rows_of(refresh_incremental_mart(spark, store)) == expected
