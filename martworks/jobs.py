@@ -376,9 +376,9 @@ def load_detail_batches(spark, root):
 
 def load_violation_report(spark, root):
     r = {t: _read(spark, root, t) for t in ("user_feed", "order_feed", "detail_feed", "shop_users",
-                                            "shop_orders", "products", "order_details")}
+                                            "shop_orders", "products")}
     return loads.load_violation_report(r["user_feed"], r["order_feed"], r["detail_feed"], r["shop_users"],
-                                       r["shop_orders"], r["products"], r["order_details"], AS_OF)
+                                       r["shop_orders"], r["products"])
 
 
 def initial_load_job(spark, root):

@@ -78,10 +78,15 @@ def check_order_rows(feed: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def order_verdicts(feed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checked order feed rows and one verdict per batch (no keys assigned)."""
+    checked = check_order_rows(feed, users)
+    return checked, batch_verdicts(checked)
+
+
 def order_batches(feed: DataFrame, users: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide every order batch; return ``(appended rows with keys, verdicts)``."""
-    checked = check_order_rows(feed, users)
-    verdicts = batch_verdicts(checked)
+    checked, verdicts = order_verdicts(feed, users)
     accepted = _accepted_rows(checked, verdicts)
     keyed = assign_keys(accepted, "order_id", FEED_ID, start=next_key(orders, "order_id"))
     return keyed.select(*ORDER_COLUMNS, *FEED_ID), verdicts
@@ -105,11 +110,16 @@ def check_detail_rows(feed: DataFrame, orders: DataFrame, products: DataFrame) -
     )
 
 
+def detail_verdicts(feed: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checked order-line feed rows and one verdict per batch (no keys assigned)."""
+    checked = check_detail_rows(feed, orders, products)
+    return checked, batch_verdicts(checked)
+
+
 def detail_batches(feed: DataFrame, orders: DataFrame, products: DataFrame,
                    details: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide every order-line batch; return ``(appended rows with keys, verdicts)``."""
-    checked = check_detail_rows(feed, orders, products)
-    verdicts = batch_verdicts(checked)
+    checked, verdicts = detail_verdicts(feed, orders, products)
     accepted = _accepted_rows(checked, verdicts)
     keyed = assign_keys(accepted, "order_detail_id", FEED_ID, start=next_key(details, "order_detail_id"))
     return keyed.select(*DETAIL_COLUMNS, *FEED_ID), verdicts
@@ -206,8 +216,8 @@ def resolve_unique_batches(values: DataFrame, intrinsic: DataFrame) -> DataFrame
         F.coalesce(F.col("clash"), F.lit(False)).alias("clash"))
 
 
-def user_batches(feed: DataFrame, users: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Decide every user batch in batch order; return ``(appended rows with keys, verdicts)``."""
+def user_verdicts(feed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checked user feed rows and one verdict per batch, decided in batch order (no keys assigned)."""
     checked = check_user_rows(feed, users)
     base = batch_verdicts(checked)
     values = _unique_values(feed, ["batch_id"]).distinct()
@@ -219,7 +229,12 @@ def user_batches(feed: DataFrame, users: DataFrame, as_of: dt.datetime) -> tuple
     no_rules = F.array().cast("array<string>")
     rules = F.array_sort(F.array_distinct(F.concat(
         F.col("rules"), F.when(F.col("clash"), F.array(F.lit("unique"))).otherwise(no_rules))))
-    verdicts = merged.select("batch_id", "rows", "accepted", rules.alias("rules"))
+    return checked, merged.select("batch_id", "rows", "accepted", rules.alias("rules"))
+
+
+def user_batches(feed: DataFrame, users: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Decide every user batch in batch order; return ``(appended rows with keys, verdicts)``."""
+    checked, verdicts = user_verdicts(feed, users)
     ok = verdicts.filter("accepted").select("batch_id")
     accepted = checked.join(ok, "batch_id", "left_semi").withColumn("registration_date", ntz_literal(as_of))
     keyed = assign_keys(accepted, "user_id", FEED_ID, start=next_key(users, "user_id"))
@@ -292,12 +307,11 @@ def load_user_batches(feed: DataFrame, store, as_of: dt.datetime, table: str = "
 
 
 def load_violation_report(user_feed: DataFrame, order_feed: DataFrame, detail_feed: DataFrame,
-                          users: DataFrame, orders: DataFrame, products: DataFrame, details: DataFrame,
-                          as_of: dt.datetime) -> DataFrame:
+                          users: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per feed and batch: rows, whether the checked load accepts it, and the rule kinds broken."""
-    _, uv = user_batches(user_feed, users, as_of)
-    _, ov = order_batches(order_feed, users, orders)
-    _, dv = detail_batches(detail_feed, orders, products, details)
+    _, uv = user_verdicts(user_feed, users)
+    _, ov = order_verdicts(order_feed, users)
+    _, dv = detail_verdicts(detail_feed, orders, products)
     parts = [v.select(F.lit(name).alias("feed"), "batch_id", "rows", "accepted", "rules")
              for name, v in (("user_feed", uv), ("order_feed", ov), ("detail_feed", dv))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
