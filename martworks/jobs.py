@@ -12,9 +12,10 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martworks.plans import categories, customers, feeds, loads, orders, products, quality, reports
-from martworks.plans.initial import initial_load
+from martworks.plans.initial import initial_load, load_table
 from martworks.plans.marts import (
     build_incremental_mart,
     build_marts,
@@ -22,8 +23,15 @@ from martworks.plans.marts import (
     materialize_mart_by_month,
     refresh_incremental_mart,
 )
-from martworks.plans.sales import MART_TABLE, sales_analysis
-from martworks.schema import SHOP_TABLES
+from martworks.plans.sales import (
+    MART_TABLE,
+    sales_analysis,
+    with_categories,
+    with_lines,
+    with_products,
+    with_users,
+)
+from martworks.schema import SHOP_TABLES, USERS
 from martworks.session import run_location
 from martworks.sources.materialize import materialize
 from martworks.sources.replicate import replicate_table, replicate_tables, replication_audit
@@ -50,6 +58,31 @@ def mart(spark: SparkSession, root: str) -> DataFrame:
 
 # --- mart and reports ------------------------------------------------------------
 
+def sales_analysis_rows(spark, root):
+    """The mart's rows, computed and not stored."""
+    return mart(spark, root)
+
+
+def join_order_users(spark, root):
+    """Each stored order with its buyer's columns."""
+    return with_users(_read(spark, root, "shop_orders"), _read(spark, root, "shop_users"))
+
+
+def join_order_lines(spark, root):
+    """Each stored order, with its buyer, expanded into its lines."""
+    return with_lines(join_order_users(spark, root), _read(spark, root, "order_details"))
+
+
+def join_product_categories(spark, root):
+    """Each product with its direct category's name."""
+    return with_categories(_read(spark, root, "products"), _read(spark, root, "product_categories"))
+
+
+def join_line_products(spark, root):
+    """Each order line with its order, buyer, product and category, before the final projection."""
+    return with_products(join_order_lines(spark, root), join_product_categories(spark, root))
+
+
 def build_sales_mart(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the mart and store it as table ``sales_analysis``, replacing any previous one."""
     store = CatalogStore.create(spark, "sales_mart")
@@ -381,6 +414,19 @@ def load_violation_report(spark, root):
                                        r["shop_orders"], r["products"])
 
 
+def load_table_job(spark, root):
+    """Offer the whole user feed as one insert batch to the stored users, with every rule checked.
+
+    The feed omits ``user_id`` and ``registration_date``: keys continue after
+    the stored maximum in feed order and the sign-up time is the load time.
+    """
+    store = _working_copy(spark, root, ["shop_users"], "table_load")
+    feed = _read(spark, root, "user_feed")
+    rows = feed.select(F.col("batch_id").alias("_mw_batch_id"), F.col("row_no").alias("_mw_row_no"),
+                       "first_name", "last_name", "email", "phone", "loyalty_status")
+    return load_table(rows, USERS, store, AS_OF, order_by=["_mw_batch_id", "_mw_row_no"])
+
+
 def initial_load_job(spark, root):
     """Offer the stored rows of all five tables to a checked initial load into an empty store."""
     frames = {t: _read(spark, root, t) for t in SHOP_TABLES}

@@ -14,13 +14,14 @@ def apply_defaults(df: DataFrame, spec: TableSpec, as_of: dt.datetime) -> DataFr
     """Add each declared column that ``df`` omits, filled with its default.
 
     A default of ``"now"`` is the single load time ``as_of``; a column without
-    a default is added as NULL.  Columns that ``df`` supplies are never
+    a default is added as NULL.  The key is left out: keys are numbered
+    (:func:`martworks.operators.keys.assign_keys`), not defaulted.  Columns that ``df`` supplies are never
     changed, so an explicit NULL stays NULL.
     """
     present = {c.lower() for c in df.columns}
     added = {}
     for col in spec.columns:
-        if col.name.lower() in present or col.name in spec.generated:
+        if col.name.lower() in present or col.name in spec.generated or col.name == spec.key:
             continue
         if col.default == "now":
             value = ntz_literal(as_of)

@@ -185,3 +185,43 @@ def test_incremental_refresh_equals_full_rebuild(spark, data_root):
     expected = rows_of(mart_from_store(spark, store))
     assert rows_of(refreshed) == expected
     assert rows_of(refresh_incremental_mart(spark, store)) == expected
+
+
+def test_load_table_inserts_all_or_nothing(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from martworks.plans.initial import load_table
+    from martworks.schema import ORDER_DETAILS, PRODUCTS, USERS
+
+    store = CatalogStore.create(spark, "load_table")
+    as_of = dt.datetime(2025, 1, 1)
+    # Made-up users: keys and registration dates are filled in, an explicit NULL phone stays NULL.
+    batch = spark.createDataFrame([("Ann", "One", "ann@x.test", None, "Gold"), ("Bob", "Two", "bob@x.test", "123", None)],
+                                  "first_name string, last_name string, email string, phone string, loyalty_status string")
+    report = load_table(batch, USERS, store, as_of, order_by=["email"]).first()
+    assert (report.rows_in, report.bad_rows, report.loaded) == (2, 0, True)
+    stored = {r.user_id: r for r in store.read(spark, "shop_users").collect()}
+    assert sorted(stored) == [1, 2] and stored[1].email == "ann@x.test" and stored[1].phone is None
+    assert stored[2].registration_date == as_of
+    again = spark.createDataFrame([("Cy", "Three", "cy@x.test", None, None), ("Di", "Four", "bob@x.test", None, None)],
+                                  batch.schema)
+    report = load_table(again, USERS, store, as_of, order_by=["email"]).first()
+    assert (report.bad_rows, report.loaded) == (1, False)
+    assert store.read(spark, "shop_users").count() == 2
+    third = spark.createDataFrame([("Cy", "Three", "cy@x.test", None, None)], batch.schema)
+    load_table(third, USERS, store, as_of, order_by=["email"])
+    assert sorted(r.user_id for r in store.read(spark, "shop_users").collect()) == [1, 2, 3]
+
+    products = spark.createDataFrame([(1, "P", D("2.50"))], "product_id bigint, name string, price decimal(10,2)")
+    load_table(products, PRODUCTS, store, as_of, parents={"product_categories": spark.createDataFrame([], "category_id int")})
+    assert store.read(spark, "products").first().stock_quantity == 0
+    orders = spark.createDataFrame([(1,)], "order_id bigint")
+    parents = {"shop_orders": orders, "products": store.read(spark, "products")}
+    supplied = spark.createDataFrame([(1, 1, 1, "2", "2.50", D("5.00"))],
+                                     "order_detail_id bigint, order_id bigint, product_id bigint, quantity string, "
+                                     "price_per_unit string, total_price decimal(10,2)")
+    assert not load_table(supplied, ORDER_DETAILS, store, as_of, parents=parents).first().loaded
+    ok = supplied.drop("total_price")
+    assert load_table(ok, ORDER_DETAILS, store, as_of, parents=parents).first().loaded
+    assert store.read(spark, "order_details").first().total_price == D("5.00")
