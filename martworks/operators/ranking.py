@@ -28,14 +28,26 @@ def top_k(df: DataFrame, measure: str, k: int, tie_break: Sequence[str]) -> Data
 
 
 def top_k_per_group(
-    df: DataFrame, group: Sequence[str], measure: str, k: int, tie_break: Sequence[str], rank: str = "rank"
+    df: DataFrame, group: Sequence[str], measure: str, k: int, tie_break: Sequence[str], rank: str = "rank",
+    salt_buckets: int = 64,
 ) -> DataFrame:
     """Ranks 1..k of each group by ``measure`` descending, ties to the lowest ``tie_break``.
 
-    Apply to aggregated rows: the window sorts each group's rows in one task.
+    Two stages keep a large group from landing in one task: rows are first
+    spread over ``salt_buckets`` sub-groups by a hash of ``tie_break``, each
+    keeps its own best k, and only those (at most k x buckets per group) are
+    ranked per group.  Any row of the final top k is in its bucket's top k,
+    so the result is exact.
     """
-    w = Window.partitionBy(*group).orderBy(*_order(measure, tie_break))
-    return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)
+    order = _order(measure, tie_break)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in tie_break]), F.lit(salt_buckets))
+    pre = Window.partitionBy(*group, "_mw_salt").orderBy(*order)
+    survivors = (df.withColumn("_mw_salt", salt)
+                 .withColumn("_mw_pre", F.row_number().over(pre))
+                 .filter(F.col("_mw_pre") <= k)
+                 .drop("_mw_salt", "_mw_pre"))
+    w = Window.partitionBy(*group).orderBy(*order)
+    return survivors.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)
 
 
 def percent_of_total(grouped: DataFrame, value: str, name: str = "percentage", digits: int = 5) -> DataFrame:

@@ -185,6 +185,7 @@ def resolve_unique_batches(values: DataFrame, intrinsic: DataFrame) -> DataFrame
     values, which are few.  Returns (batch_id, accepted, clash) where clash
     tells whether an earlier accepted batch shares a value.
     """
+    values = values.checkpoint()
     status = intrinsic.select("batch_id", F.when(F.col("ok"), F.lit("open")).otherwise(F.lit("rejected")).alias("state"))
     status = status.checkpoint()
     while True:

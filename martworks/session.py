@@ -47,3 +47,29 @@ def new_database(spark: SparkSession, label: str) -> str:
     location = run_location(spark, label)
     spark.sql(f"CREATE DATABASE `{name}` LOCATION '{location}'")
     return name
+
+
+# Settings for large clusters, to start from and tune.  Adaptive execution
+# re-plans joins from real sizes, coalesces small shuffle partitions and splits
+# skewed ones; the RocksDB state store keeps streaming state off the JVM heap.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def with_scale_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply :data:`SCALE_SETTINGS` to a session builder."""
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
