@@ -62,8 +62,10 @@ def mart_from_store(spark: SparkSession, store: Store) -> DataFrame:
 def materialize_mart_by_month(mart: DataFrame, store: CatalogStore, table: str = "sales_analysis_by_month") -> DataFrame:
     """Store the mart partitioned by ``order_month``; NULL order dates form their own partition."""
     monthly = mart.withColumn("order_month", month_start("order_date"))
-    # Cluster rows by month first so each task writes few partition files.
-    monthly = monthly.repartition("order_month")
+    # Cluster rows by month so each task writes few partition files; unlike a
+    # plain repartition, rebalancing lets adaptive execution split a large
+    # month over several tasks instead of sending it all to one.
+    monthly = monthly.hint("rebalance", "order_month")
     stored = materialize(monthly, store, table, partition_by=["order_month"])
     return stored.select(*MART_COLUMNS, "order_month")
 

@@ -225,3 +225,21 @@ def test_load_table_inserts_all_or_nothing(spark):
     ok = supplied.drop("total_price")
     assert load_table(ok, ORDER_DETAILS, store, as_of, parents=parents).first().loaded
     assert store.read(spark, "order_details").first().total_price == D("5.00")
+
+
+def test_daily_chain_rerun_changes_nothing(spark, data_root):
+    from conftest import rows_of
+    from martworks.plans.marts import REPORT_TABLES, daily_refresh
+
+    source = CatalogStore.attach(spark, f"{data_root}/odd", SHOP_TABLES, "daily_src")
+    replica = CatalogStore.create(spark, "daily_dst")
+    conns = {"shop": source, "replica": replica}
+    # A first run that stopped after the copies, then two full runs.
+    replicate_tables(spark, jobs.IMPORT_SPECS, conns)
+    first = rows_of(daily_refresh(spark, jobs.IMPORT_SPECS, conns, replica))
+    reports_first = {t: rows_of(replica.read(spark, t)) for t in REPORT_TABLES}
+    second = rows_of(daily_refresh(spark, jobs.IMPORT_SPECS, conns, replica))
+    assert first == second
+    assert {t: rows_of(replica.read(spark, t)) for t in REPORT_TABLES} == reports_first
+    for t in SHOP_TABLES:
+        assert multiset_audit(source.read(spark, t), replica.read(spark, t), t).first().matches
