@@ -183,3 +183,82 @@ SELECT batch_id, row_no, order_date, received_at,
 FROM d WHERE order_date IS NOT NULL
   AND (epoch_us(received_at) - epoch_us(order_date)) / 1000000.0 / 3600.0 > 24.0
 """
+
+
+# --- DuckDB statements of the conversions, for tests --------------------------------
+
+def _ts_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') "
+            f"WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d') END")
+
+
+def _money_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '\\s*[+-]?\\d+(\\.\\d{{1,2}})?\\s*') "
+            f"AND abs(TRY_CAST(trim({c}) AS DECIMAL(20,2))) <= 99999999.99 "
+            f"THEN CAST(TRY_CAST(trim({c}) AS DECIMAL(20,2)) AS DECIMAL(10,2)) END")
+
+
+def _int_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '\\s*[+-]?\\d+\\s*') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+
+
+CONFORM_ORDER_FEED_SQL = f"""
+SELECT batch_id, row_no, user_id, od AS order_date, ta AS total_amount, status, dd AS delivery_date,
+       list_filter(['order_date', 'total_amount', 'status', 'delivery_date'],
+                   lambda x, i: [order_date IS NOT NULL AND od IS NULL, total_amount IS NOT NULL AND ta IS NULL,
+                              coalesce(length(status) > 20, false), delivery_date IS NOT NULL AND dd IS NULL][i])
+         AS bad_columns
+FROM (SELECT *, {_ts_sql('order_date')} AS od, {_money_sql('total_amount')} AS ta, {_ts_sql('delivery_date')} AS dd
+      FROM order_feed)
+"""
+
+GENERATED_COLUMNS_SQL = f"""
+SELECT batch_id, row_no, q AS quantity, p AS price_per_unit,
+       CASE WHEN abs(q * p) <= 99999999.99 THEN CAST(q * p AS DECIMAL(10,2)) END AS total_price,
+       abs(q * p) > 99999999.99 AS overflow, total_price IS NOT NULL AS supplied
+FROM (SELECT *, {_int_sql('quantity')} AS q, {_money_sql('price_per_unit')} AS p FROM detail_feed)
+WHERE q IS NOT NULL AND p IS NOT NULL
+"""
+
+COLUMN_DEFAULTS_SQL = """
+SELECT batch_id, row_no, received_at, first_name, last_name, email, phone, loyalty_status,
+       TIMESTAMP '2025-01-01 00:00:00' AS registration_date
+FROM user_feed
+"""
+
+SURROGATE_KEYS_SQL = """
+SELECT (SELECT COALESCE(MAX(user_id), 0) FROM shop_users) + row_number() OVER (ORDER BY batch_id, row_no) AS user_id,
+       batch_id, row_no, received_at, first_name, last_name, email, phone, loyalty_status
+FROM user_feed
+"""
+
+ORDER_FEED_ROWS_SQL = "SELECT DISTINCT * FROM order_feed"
+
+STATUS_COUNTS_SQL = "SELECT status, COUNT(*) AS rows FROM (SELECT DISTINCT * FROM order_feed) GROUP BY status"
+
+HOURLY_ORDER_COUNTS_SQL = f"""
+SELECT date_trunc('hour', t) AS window_start, date_trunc('hour', t) + INTERVAL 1 HOUR AS window_end,
+       COUNT(*) AS orders, CAST(SUM(a) AS DECIMAL(20,2)) AS amount
+FROM (SELECT {_ts_sql('order_date')} AS t, {_money_sql('total_amount')} AS a FROM (SELECT DISTINCT * FROM order_feed))
+WHERE t IS NOT NULL GROUP BY 1, 2
+"""
+
+ENRICHED_LINES_SQL = f"""
+SELECT u.user_id, u.first_name || ' ' || u.last_name AS full_name, u.email, u.phone, u.loyalty_status,
+       o.order_id, o.order_date, o.total_amount AS order_total, p.product_id, p.name AS product_name,
+       c.name AS category_name, l.q AS quantity, l.pr AS price_per_unit,
+       CAST(l.q * l.pr AS DECIMAL(21,2)) AS total_price_per_product, o.status AS order_status, l.batch_id, l.row_no
+FROM (SELECT *, {_int_sql('quantity')} AS q, {_money_sql('price_per_unit')} AS pr
+      FROM (SELECT DISTINCT * FROM detail_feed)) l
+JOIN shop_orders o ON l.order_id = o.order_id
+JOIN shop_users u ON o.user_id = u.user_id
+JOIN products p ON l.product_id = p.product_id
+JOIN product_categories c ON p.category_id = c.category_id
+WHERE l.q IS NOT NULL AND l.pr IS NOT NULL
+"""
+
+STREAMED_REVENUE_BY_CATEGORY_SQL = f"""
+SELECT category_name, CAST(SUM(total_price_per_product) AS DECIMAL(31,2)) AS revenue, COUNT(*) AS lines
+FROM ({ENRICHED_LINES_SQL}) GROUP BY category_name
+"""
