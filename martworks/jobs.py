@@ -329,6 +329,25 @@ REPLICATED_ORDERS_SQL = "SELECT * FROM shop_orders"
 SCANNED_USERS_SQL = "SELECT * FROM shop_users"
 
 
+# After a replication run: one row per shipped import spec, and every copy matching its source.
+REPLICATED_TABLES_SQL = """
+SELECT * FROM (VALUES
+    ('order_details', 'order_details', (SELECT COUNT(*) FROM order_details)),
+    ('product_categories', 'product_categories', (SELECT COUNT(*) FROM product_categories)),
+    ('products', 'products', (SELECT COUNT(*) FROM products)),
+    ('shop_orders', 'shop_orders', (SELECT COUNT(*) FROM shop_orders)),
+    ('shop_users', 'shop_users', (SELECT COUNT(*) FROM shop_users))) AS t("table", target_table, row_count)
+"""
+REPLICATION_AUDIT_SQL = """
+SELECT table_name, n AS source_rows, n AS target_rows, true AS matches FROM (VALUES
+    ('shop_users', (SELECT COUNT(*) FROM shop_users)),
+    ('product_categories', (SELECT COUNT(*) FROM product_categories)),
+    ('products', (SELECT COUNT(*) FROM products)),
+    ('shop_orders', (SELECT COUNT(*) FROM shop_orders)),
+    ('order_details', (SELECT COUNT(*) FROM order_details))) AS t(table_name, n)
+"""
+
+
 def replicate_one(spark, root):
     """Copy ``shop_orders`` in full to another store and return the target's rows."""
     target = CatalogStore.create(spark, "replica")

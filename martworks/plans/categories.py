@@ -75,3 +75,54 @@ def category_rollup_revenue(mart: DataFrame, products: DataFrame, categories: Da
         F.coalesce(F.col("_own"), zero).cast("decimal(31,2)").alias("own_revenue"),
         F.coalesce(F.col("_subtree"), zero).cast("decimal(38,2)").alias("subtree_revenue"),
     )
+
+
+# DuckDB statement of the upward walk: one row per category, at the end of its chain.
+_WALK_SQL = """
+WITH RECURSIVE walk(node_id, cur, parent, depth, labels, visited) AS (
+    SELECT category_id, category_id, parent_category_id, 0, [name], [category_id] FROM product_categories
+    UNION ALL
+    SELECT w.node_id, p.category_id, p.parent_category_id, w.depth + 1, list_prepend(p.name, w.labels),
+           list_append(w.visited, p.category_id)
+    FROM walk w JOIN product_categories p ON p.category_id = w.parent
+    WHERE w.parent IS NOT NULL AND NOT list_contains(w.visited, w.parent)
+),
+ends AS (
+    SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY depth DESC) AS rn FROM walk
+)
+SELECT node_id, cur, parent, depth, labels, visited,
+       CASE WHEN parent IS NULL THEN 'ok'
+            WHEN parent NOT IN (SELECT category_id FROM product_categories) THEN 'missing_parent'
+            ELSE 'cycle' END AS status
+FROM ends WHERE rn = 1
+"""
+
+CATEGORY_PATHS_SQL = f"""
+SELECT CAST(node_id AS INTEGER) AS category_id,
+       CAST(CASE WHEN status = 'ok' THEN cur END AS INTEGER) AS root_id,
+       CAST(CASE WHEN status = 'ok' THEN depth END AS INTEGER) AS depth,
+       CASE WHEN status = 'ok' THEN array_to_string(labels, ' > ') END AS path,
+       status <> 'ok' AS broken
+FROM ({_WALK_SQL})
+"""
+
+CATEGORY_HIERARCHY_CHECK_SQL = f"""
+SELECT CAST(node_id AS INTEGER) AS category_id, status AS problem,
+       CAST(CASE WHEN status = 'missing_parent' THEN parent END AS INTEGER) AS missing_id
+FROM ({_WALK_SQL}) WHERE status <> 'ok'
+"""
+
+
+def category_rollup_revenue_sql(mart_sql: str) -> str:
+    """DuckDB statement of :func:`category_rollup_revenue` over a mart statement."""
+    return f"""
+WITH m AS ({mart_sql}),
+own AS (SELECT p.category_id, SUM(m.total_price_per_product) AS own
+        FROM m JOIN products p ON m.product_id = p.product_id GROUP BY p.category_id),
+spread AS (SELECT unnest(w.visited) AS ancestor, o.own FROM ({_WALK_SQL}) w JOIN own o ON o.category_id = w.node_id),
+sub AS (SELECT ancestor, SUM(own) AS sub FROM spread GROUP BY ancestor)
+SELECT c.category_id, c.name, CAST(COALESCE(o.own, 0) AS DECIMAL(31,2)) AS own_revenue,
+       CAST(COALESCE(s.sub, 0) AS DECIMAL(38,2)) AS subtree_revenue
+FROM product_categories c LEFT JOIN own o ON o.category_id = c.category_id
+LEFT JOIN sub s ON s.ancestor = c.category_id
+"""

@@ -70,6 +70,10 @@ def materialize_mart_by_month(mart: DataFrame, store: CatalogStore, table: str =
     return stored.select(*MART_COLUMNS, "order_month")
 
 
+# DuckDB statement of the month-partitioned mart's rows, over a mart statement.
+MART_BY_MONTH_SQL_TEMPLATE = "SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM ({mart_sql})"
+
+
 # The four reports the daily chain writes, by table name.
 REPORT_TABLES = {
     "revenue_by_category": reports.revenue_by_category,

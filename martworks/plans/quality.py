@@ -86,3 +86,9 @@ def duplicate_customers(users: DataFrame) -> DataFrame:
     ids = (keyed.join(counts.select("normalized_email"), "normalized_email", "left_semi")
            .groupBy("normalized_email").agg(F.sort_array(F.collect_list("user_id")).alias("user_ids")))
     return counts.join(ids, "normalized_email")
+
+
+DUPLICATE_CUSTOMERS_SQL = """
+SELECT lower(trim(email)) AS normalized_email, COUNT(*) AS users, list(user_id ORDER BY user_id) AS user_ids
+FROM shop_users WHERE email IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1
+"""
