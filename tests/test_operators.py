@@ -118,3 +118,14 @@ def test_collated_revenue_merges_case_and_accents(spark):
     ], "category_name string, total_price_per_product decimal(21,2)")
     got = [(r.category_name, r.total_revenue) for r in reports.revenue_by_category_collated(mart).collect()]
     assert got == [("Accessories", D("7.00")), (" Cafe", D("5.00")), ("Cafe", D("3.00"))]
+
+
+def test_keys_split_a_large_group_of_copies(spark):
+    rows = [(1, 1)] * 3000 + [(0, 5), (2, 1)]
+    df = spark.createDataFrame(rows, "batch_id int, row_no int").repartition(6)
+    keyed = assign_keys(df, "k", ["batch_id", "row_no"], start=10, num_ranges=4)
+    per_range = keyed.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_range) < 3000
+    got = sorted((r.k, r.batch_id) for r in keyed.collect())
+    assert [k for k, _ in got] == list(range(10, 10 + len(rows)))
+    assert got[0][1] == 0 and got[-1][1] == 2
