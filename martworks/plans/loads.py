@@ -6,7 +6,7 @@ declared rule.  The loaders reproduce that with DataFrame operators:
 1. every feed row is typed and checked, giving one boolean per kind of rule
    (``not_null``, ``length``, ``type``, ``domain``, ``unique``, ``reference``,
    ``generated``);
-2. one aggregation per batch turns those into a verdict;
+2. one aggregation per batch turns those into a decision;
 3. rows of accepted batches get dense keys after the stored maximum, in
    insert order (batch, then row), and are appended.
 
@@ -47,7 +47,7 @@ def _rule_flags(**flags: Column) -> list[Column]:
     return [F.coalesce(flags.get(k, _false()), _false()).alias(f"_r_{k}") for k in RULES]
 
 
-def batch_verdicts(checked: DataFrame) -> DataFrame:
+def batch_decisions(checked: DataFrame) -> DataFrame:
     """Per batch: row count, broken rule kinds (sorted, distinct) and whether it is accepted."""
     agg = checked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"), *[F.max(f"_r_{k}").alias(f"_any_{k}") for k in RULES])
@@ -55,8 +55,8 @@ def batch_verdicts(checked: DataFrame) -> DataFrame:
     return agg.select("batch_id", "rows", (F.size(rules) == 0).alias("accepted"), rules.alias("rules"))
 
 
-def _accepted_rows(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
-    ok = verdicts.filter("accepted").select("batch_id")
+def _accepted_rows(checked: DataFrame, decisions: DataFrame) -> DataFrame:
+    ok = decisions.filter("accepted").select("batch_id")
     return checked.join(ok, "batch_id", "left_semi")
 
 
@@ -78,18 +78,18 @@ def check_order_rows(feed: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def order_verdicts(feed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Checked order feed rows and one verdict per batch (no keys assigned)."""
+def order_decisions(feed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checked order feed rows and one decision per batch (no keys assigned)."""
     checked = check_order_rows(feed, users)
-    return checked, batch_verdicts(checked)
+    return checked, batch_decisions(checked)
 
 
 def order_batches(feed: DataFrame, users: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decide every order batch; return ``(appended rows with keys, verdicts)``."""
-    checked, verdicts = order_verdicts(feed, users)
-    accepted = _accepted_rows(checked, verdicts)
+    """Decide every order batch; return ``(appended rows with keys, decisions)``."""
+    checked, decisions = order_decisions(feed, users)
+    accepted = _accepted_rows(checked, decisions)
     keyed = assign_keys(accepted, "order_id", FEED_ID, start=next_key(orders, "order_id"))
-    return keyed.select(*ORDER_COLUMNS, *FEED_ID), verdicts
+    return keyed.select(*ORDER_COLUMNS, *FEED_ID), decisions
 
 
 # --- order lines -------------------------------------------------------------------
@@ -110,19 +110,19 @@ def check_detail_rows(feed: DataFrame, orders: DataFrame, products: DataFrame) -
     )
 
 
-def detail_verdicts(feed: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Checked order-line feed rows and one verdict per batch (no keys assigned)."""
+def detail_decisions(feed: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checked order-line feed rows and one decision per batch (no keys assigned)."""
     checked = check_detail_rows(feed, orders, products)
-    return checked, batch_verdicts(checked)
+    return checked, batch_decisions(checked)
 
 
 def detail_batches(feed: DataFrame, orders: DataFrame, products: DataFrame,
                    details: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decide every order-line batch; return ``(appended rows with keys, verdicts)``."""
-    checked, verdicts = detail_verdicts(feed, orders, products)
-    accepted = _accepted_rows(checked, verdicts)
+    """Decide every order-line batch; return ``(appended rows with keys, decisions)``."""
+    checked, decisions = detail_decisions(feed, orders, products)
+    accepted = _accepted_rows(checked, decisions)
     keyed = assign_keys(accepted, "order_detail_id", FEED_ID, start=next_key(details, "order_detail_id"))
-    return keyed.select(*DETAIL_COLUMNS, *FEED_ID), verdicts
+    return keyed.select(*DETAIL_COLUMNS, *FEED_ID), decisions
 
 
 # --- users -------------------------------------------------------------------------
@@ -156,7 +156,7 @@ def check_user_rows(feed: DataFrame, users: DataFrame) -> DataFrame:
     stored = _unique_values(users, []).select("column_name", "value").distinct()
     clash = (values.join(stored, ["column_name", "value"], "left_semi").select("batch_id", "column_name", "value")
              .unionByName(in_batch))
-    # Flag rows whose own value clashes (the batch verdict is the same either way).
+    # Flag rows whose own value clashes (the batch decision is the same either way).
     row_values = _unique_values(feed, FEED_ID)
     bad_rows = (row_values.join(clash.distinct(), ["batch_id", "column_name", "value"], "left_semi")
                 .select(*FEED_ID).distinct().withColumn("_clash", F.lit(True)))
@@ -217,10 +217,10 @@ def resolve_unique_batches(values: DataFrame, intrinsic: DataFrame) -> DataFrame
         F.coalesce(F.col("clash"), F.lit(False)).alias("clash"))
 
 
-def user_verdicts(feed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Checked user feed rows and one verdict per batch, decided in batch order (no keys assigned)."""
+def user_decisions(feed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checked user feed rows and one decision per batch, decided in batch order (no keys assigned)."""
     checked = check_user_rows(feed, users)
-    base = batch_verdicts(checked)
+    base = batch_decisions(checked)
     values = _unique_values(feed, ["batch_id"]).distinct()
     shared_keys = (values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_batches"))
                    .filter(F.col("_batches") > 1).select("column_name", "value"))
@@ -234,12 +234,12 @@ def user_verdicts(feed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def user_batches(feed: DataFrame, users: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Decide every user batch in batch order; return ``(appended rows with keys, verdicts)``."""
-    checked, verdicts = user_verdicts(feed, users)
-    ok = verdicts.filter("accepted").select("batch_id")
+    """Decide every user batch in batch order; return ``(appended rows with keys, decisions)``."""
+    checked, decisions = user_decisions(feed, users)
+    ok = decisions.filter("accepted").select("batch_id")
     accepted = checked.join(ok, "batch_id", "left_semi").withColumn("registration_date", ntz_literal(as_of))
     keyed = assign_keys(accepted, "user_id", FEED_ID, start=next_key(users, "user_id"))
-    return keyed.select(*USER_COLUMNS, *FEED_ID), verdicts
+    return keyed.select(*USER_COLUMNS, *FEED_ID), decisions
 
 
 # --- publishing ----------------------------------------------------------------------
@@ -310,9 +310,9 @@ def load_user_batches(feed: DataFrame, store, as_of: dt.datetime, table: str = "
 def load_violation_report(user_feed: DataFrame, order_feed: DataFrame, detail_feed: DataFrame,
                           users: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per feed and batch: rows, whether the checked load accepts it, and the rule kinds broken."""
-    _, uv = user_verdicts(user_feed, users)
-    _, ov = order_verdicts(order_feed, users)
-    _, dv = detail_verdicts(detail_feed, orders, products)
+    _, uv = user_decisions(user_feed, users)
+    _, ov = order_decisions(order_feed, users)
+    _, dv = detail_decisions(detail_feed, orders, products)
     parts = [v.select(F.lit(name).alias("feed"), "batch_id", "rows", "accepted", "rules")
              for name, v in (("user_feed", uv), ("order_feed", ov), ("detail_feed", dv))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

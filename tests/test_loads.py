@@ -54,7 +54,7 @@ def _user_feed(spark, rows):
     return spark.createDataFrame([(b, n, t, f, l, e, p, s) for b, n, f, l, e, p, s in rows], USER_COLS)
 
 
-def test_unique_clash_depends_on_earlier_verdicts(spark):
+def test_unique_clash_depends_on_earlier_decisions(spark):
     # Made-up users.  Batch 1 is rejected (NULL last name), so batch 2 may reuse
     # its email; batch 3 then clashes with accepted batch 2; batch 4 reuses a
     # phone of rejected batch 3 and is accepted.
@@ -72,8 +72,8 @@ def test_unique_clash_depends_on_earlier_verdicts(spark):
         (6, 1, "Ha", "Six", "stored@example.test", None, None),
         (7, 1, "Io", "Seven", "i@example.test", None, "gold"),
     ])
-    rows, verdicts = loads.user_batches(feed, stored, AS_OF)
-    got = {int(r["batch_id"]): (bool(r["accepted"]), list(r["rules"])) for r in verdicts.collect()}
+    rows, decisions = loads.user_batches(feed, stored, AS_OF)
+    got = {int(r["batch_id"]): (bool(r["accepted"]), list(r["rules"])) for r in decisions.collect()}
     assert got == {
         1: (False, ["not_null"]),
         2: (True, []),
@@ -91,8 +91,8 @@ def test_repeated_row_is_two_inserts(spark):
     stored = spark.createDataFrame([], "user_id bigint, email string, phone string")
     feed = _user_feed(spark, [(1, 1, "Jo", "Rep", "r@example.test", None, None),
                               (1, 1, "Jo", "Rep", "r@example.test", None, None)])
-    _, verdicts = loads.user_batches(feed, stored, AS_OF)
-    assert [(r["accepted"], list(r["rules"])) for r in verdicts.collect()] == [(False, ["unique"])]
+    _, decisions = loads.user_batches(feed, stored, AS_OF)
+    assert [(r["accepted"], list(r["rules"])) for r in decisions.collect()] == [(False, ["unique"])]
 
 
 def test_rerun_appends_nothing_twice(spark, data_root):
