@@ -40,7 +40,6 @@ def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, label_col: str)
         F.lit(None).cast(base.schema["_parent"].dataType).alias("missing_id"),
     )
     done = None
-    rounds = 0
     while True:
         # Decide rows whose current node is a root.
         roots = state.filter(F.col("cur_parent").isNull()).withColumn("status", F.lit(OK))
@@ -69,11 +68,11 @@ def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, label_col: str)
             F.lit(None).cast("string").alias("status"),
             F.col("missing_id"),
         )
+        # Decided rows are one join away from the checkpointed state, so only
+        # the rows still climbing are checkpointed to cut the lineage.
         decided = roots.unionByName(missing.select(*state.columns)).unionByName(cycles)
-        decided = decided.checkpoint()
         done = decided if done is None else done.unionByName(decided)
         state = advanced.checkpoint()
-        rounds += 1
         if state.isEmpty():
             break
     return done.select(
