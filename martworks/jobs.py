@@ -90,102 +90,127 @@ def build_sales_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_category(spark, root):
+    """Line revenue per exact category name, highest first."""
     return reports.revenue_by_category(mart(spark, root))
 
 
 def revenue_by_category_collated(spark, root):
+    """Line revenue per category name, names equal up to case and accents merged."""
     return reports.revenue_by_category_collated(mart(spark, root))
 
 
 def top_customers(spark, root):
+    """The five customers with the highest summed order totals, an order counted once per line."""
     return reports.top_customers(mart(spark, root), 5, grain="line")
 
 
 def top_customers_by_order(spark, root):
+    """The five customers with the highest summed order totals, each order counted once."""
     return reports.top_customers(mart(spark, root), 5, grain="order")
 
 
 def top_products(spark, root):
+    """The ten products with the most units sold."""
     return reports.top_products(mart(spark, root), 10)
 
 
 def order_status_share(spark, root):
+    """Mart lines and their percentage per order status."""
     return reports.order_status_share(mart(spark, root), grain="line")
 
 
 def order_status_share_by_order(spark, root):
+    """Distinct orders and their percentage per order status."""
     return reports.order_status_share(mart(spark, root), grain="order")
 
 
 def revenue_by_product(spark, root):
+    """Line revenue per product, highest first."""
     return reports.revenue_by_product(mart(spark, root))
 
 
 def revenue_by_customer(spark, root):
+    """Line revenue per customer, highest first."""
     return reports.revenue_by_customer(mart(spark, root))
 
 
 def monthly_category_revenue(spark, root):
+    """Revenue, distinct orders and units per order month and category name."""
     return reports.monthly_category_revenue(mart(spark, root))
 
 
 def loyalty_revenue(spark, root):
+    """Revenue, distinct orders and revenue per order for each loyalty status."""
     return reports.loyalty_revenue(mart(spark, root))
 
 
 def running_daily_revenue(spark, root):
+    """Daily line revenue with its running total."""
     return reports.running_daily_revenue(mart(spark, root))
 
 
 def top_products_per_category(spark, root):
+    """The three best-selling products by units within each category name."""
     return reports.top_products_per_category(mart(spark, root), 3)
 
 
 def top_customers_per_loyalty(spark, root):
+    """The three customers with the most line revenue within each loyalty status."""
     return reports.top_customers_per_loyalty(mart(spark, root), 3)
 
 
 def basket_size_distribution(spark, root):
+    """Number of orders per count of mart lines."""
     return reports.basket_size_distribution(mart(spark, root))
 
 
 def cancel_rate_by_product(spark, root):
+    """Share of each product's mart lines that belong to canceled orders."""
     return reports.cancel_rate_by_product(mart(spark, root))
 
 
 def customer_rfm(spark, root):
+    """Recency, frequency and monetary value of every mart customer."""
     return reports.customer_rfm(mart(spark, root), AS_OF)
 
 
 def repeat_purchase_rate(spark, root):
+    """Share of buyers with two or more orders, per loyalty status."""
     return reports.repeat_purchase_rate(mart(spark, root))
 
 
 def approx_buyers_per_category(spark, root):
+    """Estimated distinct buyers per category name."""
     return reports.approx_buyers_per_category(mart(spark, root))
 
 
 def stock_coverage(spark, root):
+    """Products whose stock is below the units sold in the last thirty days."""
     return reports.stock_coverage(mart(spark, root), _read(spark, root, "products"), AS_OF)
 
 
 def frequent_product_pairs(spark, root):
+    """Product pairs bought together in at least one in a thousand orders, with support, confidence and lift."""
     return products.frequent_product_pairs(mart(spark, root))
 
 
 def product_recommendations(spark, root):
+    """Top ten products per customer from implicit-feedback matrix factorisation."""
     return products.product_recommendations(mart(spark, root))
 
 
 def weekly_demand_forecast(spark, root):
+    """Weekly units per category name forecast four weeks ahead from a linear trend."""
     return products.weekly_demand_forecast(mart(spark, root))
 
 
 def customer_segments(spark, root):
+    """K-means segments of customers by recency, frequency and monetary value."""
     return products.customer_segments(reports.customer_rfm(mart(spark, root), AS_OF))
 
 
 def category_rollup_revenue(spark, root):
+    """Own and subtree line revenue of every category."""
     return categories.category_rollup_revenue(mart(spark, root), _read(spark, root, "products"),
                                               _read(spark, root, "product_categories"))
 
@@ -193,50 +218,62 @@ def category_rollup_revenue(spark, root):
 # --- stored tables -----------------------------------------------------------------
 
 def heavy_hitter_products(spark, root):
+    """Products on at least one percent of all stored order lines."""
     return products.heavy_hitter_products(_read(spark, root, "order_details"))
 
 
 def first_orders(spark, root):
+    """Each customer's first order and the days from sign-up to it."""
     return customers.first_orders(_read(spark, root, "shop_orders"), _read(spark, root, "shop_users"))
 
 
 def order_gaps(spark, root):
+    """Mean days between consecutive orders of each repeat customer."""
     return customers.order_gaps(_read(spark, root, "shop_orders"))
 
 
 def new_vs_returning_by_month(spark, root):
+    """Per month, first-time and returning ordering customers."""
     return customers.new_vs_returning_by_month(_read(spark, root, "shop_orders"))
 
 
 def cohort_retention(spark, root):
+    """Share of each first-order cohort active in each later month."""
     return customers.cohort_retention(_read(spark, root, "shop_orders"))
 
 
 def delivery_times(spark, root):
+    """Mean, shortest and longest days to delivery per order month."""
     return orders.delivery_times(_read(spark, root, "shop_orders"))
 
 
 def pending_backlog(spark, root):
+    """Pending orders by age bucket with their billed value."""
     return orders.pending_backlog(_read(spark, root, "shop_orders"), AS_OF)
 
 
 def orders_without_lines(spark, root):
+    """Stored orders without any order line."""
     return orders.orders_without_lines(_read(spark, root, "shop_orders"), _read(spark, root, "order_details"))
 
 
 def order_total_reconciliation(spark, root):
+    """Orders whose billed total differs from the sum of their lines."""
     return orders.order_total_reconciliation(_read(spark, root, "shop_orders"), _read(spark, root, "order_details"))
 
 
 def price_deviation(spark, root):
+    """Order lines sold at a price other than the list price."""
     return orders.price_deviation(_read(spark, root, "order_details"), _read(spark, root, "products"))
 
 
 def order_value_quantiles(spark, root):
+    """Approximate median, 90th and 99th percentile of order totals per status."""
     return orders.order_value_quantiles(_read(spark, root, "shop_orders"))
 
 
 def sample_orders_by_status(spark, root):
+    """A seeded stratified sample of about one percent of orders per status."""
     return orders.sample_orders_by_status(_read(spark, root, "shop_orders"))
 
 
@@ -247,64 +284,79 @@ def dedupe_order_details(spark, root):
 
 
 def category_paths(spark, root):
+    """Root, depth and path of every category."""
     return categories.category_paths(_read(spark, root, "product_categories"))
 
 
 def category_hierarchy_check(spark, root):
+    """Categories whose parent chain has a missing ancestor or a cycle."""
     return categories.category_hierarchy_check(_read(spark, root, "product_categories"))
 
 
 def category_name_collisions(spark, root):
+    """Category names held by more than one category."""
     return categories.category_name_collisions(_read(spark, root, "product_categories"))
 
 
 def check_primary_key(spark, root):
+    """Order line ids that are NULL or repeated."""
     return quality.check_primary_key(_read(spark, root, "order_details"), "order_detail_id")
 
 
 def check_unique(spark, root):
+    """Emails and phones shared by more than one stored user."""
     return quality.check_unique(_read(spark, root, "shop_users"))
 
 
 def check_foreign_key(spark, root):
+    """Stored rows whose non-NULL reference has no parent, for all five references."""
     return quality.check_foreign_key({t: _read(spark, root, t) for t in SHOP_TABLES})
 
 
 def duplicate_customers(spark, root):
+    """Users whose emails are equal apart from case and surrounding spaces."""
     return quality.duplicate_customers(_read(spark, root, "shop_users"))
 
 
 # --- feeds -------------------------------------------------------------------------
 
 def check_domain(spark, root):
+    """Feed rows with a status or loyalty value outside the allowed ones."""
     return feeds.check_domain(_read(spark, root, "order_feed"), _read(spark, root, "user_feed"))
 
 
 def check_not_null(spark, root):
+    """User feed rows with a NULL required column, one row per column."""
     return feeds.check_not_null(_read(spark, root, "user_feed"))
 
 
 def column_defaults(spark, root):
+    """The user feed with its omitted registration time filled with the load time."""
     return feeds.column_defaults(_read(spark, root, "user_feed"), AS_OF)
 
 
 def generated_columns(spark, root):
+    """Convertible order-line feed rows with the generated line total and its flags."""
     return feeds.generated_columns(_read(spark, root, "detail_feed"))
 
 
 def conform_order_feed(spark, root):
+    """The order feed converted to declared types, with the columns that failed."""
     return feeds.conform_order_feed(_read(spark, root, "order_feed"))
 
 
 def surrogate_keys(spark, root):
+    """User feed rows numbered after the largest stored user id, in insert order."""
     return feeds.surrogate_keys(_read(spark, root, "user_feed"), _read(spark, root, "shop_users"))
 
 
 def late_order_rows(spark, root):
+    """Order feed rows that arrived more than a day after they were ordered."""
     return feeds.late_order_rows(_read(spark, root, "order_feed"))
 
 
 def feed_lag_quantiles(spark, root):
+    """Per arrival day, approximate median and 95th percentile feed delay."""
     return feeds.feed_lag_quantiles(_read(spark, root, "order_feed"))
 
 
@@ -389,6 +441,7 @@ def build_sql_marts(spark, root):
 
 
 def materialize_mart_by_month_job(spark, root):
+    """Store the mart partitioned by order month and return the stored rows."""
     return materialize_mart_by_month(mart(spark, root), CatalogStore.create(spark, "monthly_mart"))
 
 
@@ -411,22 +464,26 @@ def incremental_mart_refresh(spark, root):
 # --- checked loads -------------------------------------------------------------------
 
 def load_user_batches(spark, root):
+    """Append the accepted user feed batches to a copy of the stored users."""
     store = _working_copy(spark, root, ["shop_users"], "user_load")
     return loads.load_user_batches(_read(spark, root, "user_feed"), store, AS_OF)
 
 
 def load_order_batches(spark, root):
+    """Append the accepted order feed batches to a copy of the stored orders."""
     store = _working_copy(spark, root, ["shop_orders"], "order_load")
     return loads.load_order_batches(_read(spark, root, "order_feed"), _read(spark, root, "shop_users"), store)
 
 
 def load_detail_batches(spark, root):
+    """Append the accepted order-line feed batches to a copy of the stored lines."""
     store = _working_copy(spark, root, ["order_details"], "line_load")
     return loads.load_detail_batches(_read(spark, root, "detail_feed"), _read(spark, root, "shop_orders"),
                                      _read(spark, root, "products"), store)
 
 
 def load_violation_report(spark, root):
+    """Per feed batch: rows, whether the checked load accepts it, rules broken."""
     r = {t: _read(spark, root, t) for t in ("user_feed", "order_feed", "detail_feed", "shop_users",
                                             "shop_orders", "products")}
     return loads.load_violation_report(r["user_feed"], r["order_feed"], r["detail_feed"], r["shop_users"],
