@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.sources.specs import discover
-from martworks.sources.stores import Partitioning, Store
+from martworks.sources.stores import Partitioning, Store, partitioning_for
 
 
 @dataclass(frozen=True)
@@ -50,13 +50,19 @@ def replicate_tables(spark: SparkSession, spec_dir: str, connections: dict[str,
     """Copy every table declared by an import spec below ``spec_dir``.
 
     Every spec is validated first, so an unknown task type fails the run
-    before any table is copied.  Returns one row per copy.
+    before any table is copied.  A spec may name ``partition_column`` and
+    ``num_partitions`` to read a JDBC source over that many connections.
+    Returns one row per copy.
     """
     specs = [s for s in discover(spec_dir) if s.task_type == "import"]
     results = []
     for spec in specs:
-        res = replicate_table(spark, connections[spec.conn_id], spec.table,
-                              connections[spec.target_conn_id], spec.target_table or spec.table)
+        source = connections[spec.conn_id]
+        partitioning = None
+        if spec.partition_column and spec.num_partitions:
+            partitioning = partitioning_for(spark, source, spec.table, spec.partition_column, spec.num_partitions)
+        res = replicate_table(spark, source, spec.table, connections[spec.target_conn_id],
+                              spec.target_table or spec.table, partitioning=partitioning)
         results.append((res.table, res.target_table, res.row_count))
     return spark.createDataFrame(results, COPY_SCHEMA)
 

@@ -26,6 +26,9 @@ class TaskSpec:
     conn_id: str | None = None
     target_conn_id: str | None = None
     sql: str | None = None
+    # Optional parallel read of the source: a numeric column and a task count.
+    partition_column: str | None = None
+    num_partitions: int | None = None
 
     @property
     def sql_path(self) -> str | None:
@@ -59,5 +62,7 @@ def discover(spec_dir: str) -> list[TaskSpec]:
             conn_id=raw.get("conn_id"),
             target_conn_id=raw.get("target_conn_id"),
             sql=raw.get("sql"),
+            partition_column=raw.get("partition_column"),
+            num_partitions=int(raw["num_partitions"]) if raw.get("num_partitions") else None,
         ))
     return specs

@@ -167,6 +167,8 @@ class JdbcStore(Store):
     properties: dict[str, str] = field(default_factory=dict)
     fetch_size: int = 10_000
     batch_size: int = 10_000
+    # Most connections a write opens; None leaves it to the frame's partitioning.
+    write_partitions: int | None = None
 
     @staticmethod
     def for_connection(conn_type: str, host: str, port: int, database: str, user: str | None = None,
@@ -211,6 +213,8 @@ class JdbcStore(Store):
         opts = {**self.options(), "dbtable": table, "batchsize": str(self.batch_size)}
         if keep_schema:
             opts["truncate"] = "true"
+        if self.write_partitions:
+            opts["numPartitions"] = str(self.write_partitions)
         return opts
 
     def write(self, df, table, mode="overwrite", keep_schema=False):
@@ -262,3 +266,17 @@ def _reads_table(df: DataFrame, store: Store, table: str) -> bool:
     if isinstance(store, JdbcStore):
         return store.url.lower() in plan and table.lower() in plan
     return False
+
+
+def partitioning_for(spark: SparkSession, store: Store, table: str, column: str, num_partitions: int) -> Partitioning | None:
+    """Parallel-read settings for ``table``, with bounds from one MIN/MAX query.
+
+    Only JDBC reads need them; other stores split their scans by themselves
+    and get ``None``.  An empty table also gets ``None``.
+    """
+    if not isinstance(store, JdbcStore):
+        return None
+    bounds = store.query(spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").first()
+    if bounds is None or bounds["lo"] is None:
+        return None
+    return Partitioning(column, bounds["lo"], bounds["hi"], num_partitions)

@@ -243,3 +243,13 @@ def test_daily_chain_rerun_changes_nothing(spark, data_root):
     assert {t: rows_of(replica.read(spark, t)) for t in REPORT_TABLES} == reports_first
     for t in SHOP_TABLES:
         assert multiset_audit(source.read(spark, t), replica.read(spark, t), t).first().matches
+
+
+def test_specs_may_ask_for_parallel_reads(tmp_path):
+    _write(tmp_path / "t.yaml", "task_type: import\ntable: orders\nconn_id: s\ntarget_conn_id: t\n"
+                                "partition_column: order_id\nnum_partitions: 32\n")
+    spec = discover(str(tmp_path))[0]
+    assert (spec.partition_column, spec.num_partitions) == ("order_id", 32)
+    # Made-up connection details; no database is contacted.
+    store = JdbcStore("jdbc:mysql://replica.internal.test:3306/shop", write_partitions=16)
+    assert store.write_options("orders", keep_schema=False)["numPartitions"] == "16"
