@@ -368,9 +368,12 @@ def _source(spark: SparkSession, root: str) -> CatalogStore:
 
 
 def _working_copy(spark: SparkSession, root: str, tables: list[str] | tuple[str, ...], label: str) -> CatalogStore:
-    """A fresh catalog store holding full copies of ``tables``, for jobs that write to them."""
-    store = CatalogStore.create(spark, label)
+    """A fresh catalog store with full copies of ``tables``, which the job writes to.
+
+    The other shop tables are attached in place, read-only, so they are not copied.
+    """
     folder = FolderStore(root)
+    store = CatalogStore.attach(spark, root, [t for t in SHOP_TABLES if t not in tables], label)
     for t in tables:
         replicate_table(spark, folder, t, store, t)
     return store
@@ -453,11 +456,12 @@ def daily_refresh_job(spark, root):
 
 def incremental_mart_refresh(spark, root):
     """Build the mart, load the order and line feeds, then add mart rows for the new lines only."""
-    store = _working_copy(spark, root, SHOP_TABLES, "incremental")
+    store = _working_copy(spark, root, ["shop_orders", "order_details"], "incremental")
     build_incremental_mart(spark, store)
-    loads.load_order_batches(_read(spark, root, "order_feed"), store.read(spark, "shop_users"), store)
-    loads.load_detail_batches(_read(spark, root, "detail_feed"), store.read(spark, "shop_orders"),
-                              store.read(spark, "products"), store)
+    # Both loads check references against the stored tables as they were given.
+    loads.load_order_batches(_read(spark, root, "order_feed"), _read(spark, root, "shop_users"), store)
+    loads.load_detail_batches(_read(spark, root, "detail_feed"), _read(spark, root, "shop_orders"),
+                              _read(spark, root, "products"), store)
     return refresh_incremental_mart(spark, store)
 
 

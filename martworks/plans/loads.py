@@ -265,8 +265,9 @@ def append_batches(spark, store, table: str, key: str, columns: list[str], decid
         done = store.read(spark, log).select("batch_id").distinct()
     else:
         done = None
+    # Keys come from a checkpointed layout (see assign_keys), so the rows are
+    # stable between the log append and the table append.
     rows = decide(store.read(spark, table), done)
-    rows = rows.checkpoint()
     store.write(rows, log, mode="append")
     _repair(spark, store, table, key, columns)
     return store.read(spark, log)
@@ -316,3 +317,51 @@ def load_violation_report(user_feed: DataFrame, order_feed: DataFrame, detail_fe
     parts = [v.select(F.lit(name).alias("feed"), "batch_id", "rows", "accepted", "rules")
              for name, v in (("user_feed", uv), ("order_feed", ov), ("detail_feed", dv))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# --- DuckDB statements of the order and line loads, for tests ---------------------------
+
+def _sql_fragments():
+    from martworks.plans.feeds import _int_sql, _money_sql, _ts_sql
+
+    return _ts_sql, _money_sql, _int_sql
+
+
+_TS, _MONEY, _INT = _sql_fragments()
+
+ORDER_LOAD_SQL = f"""
+WITH f AS (SELECT *, {_TS('order_date')} AS od, {_MONEY('total_amount')} AS ta, {_TS('delivery_date')} AS dd
+           FROM order_feed),
+bad AS (SELECT DISTINCT batch_id FROM f
+        WHERE (order_date IS NOT NULL AND od IS NULL) OR (delivery_date IS NOT NULL AND dd IS NULL)
+           OR total_amount IS NULL OR ta IS NULL OR length(status) > 20
+           OR (status IS NOT NULL AND status NOT IN ('Pending', 'Completed', 'Canceled'))
+           OR (user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM shop_users WHERE user_id IS NOT NULL)))
+SELECT (SELECT COALESCE(MAX(order_id), 0) FROM shop_orders) + row_number() OVER (ORDER BY batch_id, row_no) AS order_id,
+       user_id, od AS order_date, ta AS total_amount, status, dd AS delivery_date, batch_id, row_no
+FROM f WHERE batch_id NOT IN (SELECT batch_id FROM bad)
+"""
+
+DETAIL_LOAD_SQL = f"""
+WITH f AS (SELECT *, {_INT('quantity')} AS q, {_MONEY('price_per_unit')} AS p FROM detail_feed),
+bad AS (SELECT DISTINCT batch_id FROM f
+        WHERE q IS NULL OR p IS NULL OR total_price IS NOT NULL OR abs(q * p) > 99999999.99
+           OR (order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL))
+           OR (product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)))
+SELECT (SELECT COALESCE(MAX(order_detail_id), 0) FROM order_details)
+         + row_number() OVER (ORDER BY batch_id, row_no) AS order_detail_id,
+       order_id, product_id, q AS quantity, p AS price_per_unit, CAST(q * p AS DECIMAL(10,2)) AS total_price,
+       batch_id, row_no
+FROM f WHERE batch_id NOT IN (SELECT batch_id FROM bad)
+"""
+
+
+def refreshed_mart_sql(mart_sql: str) -> str:
+    """DuckDB statement of the mart over the stored tables after both loads."""
+    orders = f"(SELECT order_id, user_id, order_date, total_amount, status, delivery_date FROM shop_orders " \
+             f"UNION ALL SELECT order_id, user_id, order_date, total_amount, status, delivery_date FROM ({ORDER_LOAD_SQL}))"
+    lines = f"(SELECT order_detail_id, order_id, product_id, quantity, price_per_unit, total_price FROM order_details " \
+            f"UNION ALL SELECT order_detail_id, order_id, product_id, quantity, price_per_unit, total_price " \
+            f"FROM ({DETAIL_LOAD_SQL}))"
+    return mart_sql.replace("FROM shop_orders o", f"FROM {orders} o").replace(
+        "JOIN order_details od", f"JOIN {lines} od")
