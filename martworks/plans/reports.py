@@ -348,3 +348,12 @@ JOIN (SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units_30d FROM m
       GROUP BY product_id) r ON p.product_id = r.product_id
 WHERE p.stock_quantity IS NOT NULL AND p.stock_quantity < r.units_30d
 """)
+
+
+# DuckDB statement of revenue_by_category_collated; strip_accents and lower stand in
+# for decomposition, mark removal and case folding on these names.
+REVENUE_BY_CATEGORY_COLLATED_SQL = _mart_sql("""
+SELECT MIN(category_name) AS category_name, CAST(SUM(r) AS DECIMAL(31,2)) AS total_revenue
+FROM (SELECT category_name, SUM(total_price_per_product) AS r FROM m GROUP BY category_name)
+GROUP BY lower(strip_accents(category_name)) ORDER BY total_revenue DESC, category_name
+""")

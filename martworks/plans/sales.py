@@ -90,3 +90,29 @@ JOIN order_details od ON o.order_id = od.order_id
 JOIN products p ON od.product_id = p.product_id
 JOIN product_categories pc ON p.category_id = pc.category_id
 """
+
+
+# DuckDB statements of the join steps, in the column order the DataFrame steps produce.
+_BUYERS_SQL = """
+SELECT o.user_id, o.order_id, o.order_date, o.total_amount AS order_total, o.status AS order_status,
+       u.first_name || ' ' || u.last_name AS full_name, u.email, u.phone, u.loyalty_status
+FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id
+"""
+ORDERS_WITH_USERS_SQL = _BUYERS_SQL
+
+ORDERS_WITH_LINES_SQL = f"""
+SELECT d.order_id, d.product_id, d.quantity, d.price_per_unit, b.user_id, b.order_date, b.order_total,
+       b.order_status, b.full_name, b.email, b.phone, b.loyalty_status
+FROM order_details d JOIN ({_BUYERS_SQL}) b ON d.order_id = b.order_id
+"""
+
+PRODUCTS_WITH_CATEGORIES_SQL = """
+SELECT p.category_id, p.product_id, p.name AS product_name, c.name AS category_name
+FROM products p JOIN product_categories c ON p.category_id = c.category_id
+"""
+
+LINES_WITH_PRODUCTS_SQL = f"""
+SELECT l.product_id, l.order_id, l.quantity, l.price_per_unit, l.user_id, l.order_date, l.order_total,
+       l.order_status, l.full_name, l.email, l.phone, l.loyalty_status, c.category_id, c.product_name, c.category_name
+FROM ({ORDERS_WITH_LINES_SQL}) l JOIN ({PRODUCTS_WITH_CATEGORIES_SQL}) c ON l.product_id = c.product_id
+"""
