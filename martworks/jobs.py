@@ -494,6 +494,23 @@ def load_violation_report(spark, root):
                                        r["shop_orders"], r["products"])
 
 
+# DuckDB statement of load_table_job's report: the feed as one batch, checked against itself
+# and the stored users.
+LOAD_TABLE_SQL = """
+WITH f AS (SELECT *, COUNT(email) OVER (PARTITION BY email) AS ne, COUNT(phone) OVER (PARTITION BY phone) AS np
+           FROM user_feed),
+b AS (SELECT COUNT(*) AS n, CAST(COALESCE(SUM(CASE WHEN first_name IS NULL OR last_name IS NULL OR email IS NULL
+          OR length(first_name) > 50 OR length(last_name) > 50 OR length(email) > 100 OR length(phone) > 15
+          OR length(loyalty_status) > 20
+          OR (loyalty_status IS NOT NULL AND loyalty_status NOT IN ('Gold', 'Silver', 'Bronze'))
+          OR ne > 1 OR np > 1
+          OR email IN (SELECT email FROM shop_users WHERE email IS NOT NULL)
+          OR phone IN (SELECT phone FROM shop_users WHERE phone IS NOT NULL)
+          THEN 1 ELSE 0 END), 0) AS BIGINT) AS bad FROM f)
+SELECT 'shop_users' AS table_name, n AS rows_in, bad AS bad_rows, bad = 0 AS loaded FROM b
+"""
+
+
 def load_table_job(spark, root):
     """Offer the whole user feed as one insert batch to the stored users, with every rule checked.
 
