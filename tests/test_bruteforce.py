@@ -11,7 +11,7 @@ import unicodedata
 import pyarrow.parquet as pq
 import pytest
 
-import reference_loads as ref
+import sequential_loads as seq
 from martworks import jobs
 from martworks.plans import orders as order_plans
 
@@ -98,9 +98,9 @@ def test_feed_conversions(spark, data_root, folder):
     feed = _pd(path, "order_feed")
     expected = []
     for r in feed.itertuples():
-        od, od_bad = ref.parse_ts(r.order_date)
-        ta, ta_bad = ref.parse_money(r.total_amount)
-        dd, dd_bad = ref.parse_ts(r.delivery_date)
+        od, od_bad = seq.parse_ts(r.order_date)
+        ta, ta_bad = seq.parse_money(r.total_amount)
+        dd, dd_bad = seq.parse_ts(r.delivery_date)
         st_bad = isinstance(r.status, str) and len(r.status) > 20
         bad = tuple(c for c, b in (("order_date", od_bad), ("total_amount", ta_bad), ("status", st_bad),
                                    ("delivery_date", dd_bad)) if b)
@@ -112,12 +112,12 @@ def test_feed_conversions(spark, data_root, folder):
     details = _pd(path, "detail_feed")
     exp_gen = []
     for r in details.itertuples():
-        q, _ = ref.parse_int(r.quantity)
-        p, _ = ref.parse_money(r.price_per_unit)
+        q, _ = seq.parse_int(r.quantity)
+        p, _ = seq.parse_money(r.price_per_unit)
         if q is None or p is None:
             continue
         total = q * p
-        over = abs(total) > ref.MONEY_MAX
+        over = abs(total) > seq.MONEY_MAX
         exp_gen.append((r.batch_id, r.row_no, q, p, None if over else total, over, isinstance(r.total_price, str)))
     got_gen = [tuple(r) for r in jobs.generated_columns(spark, path).collect()]
     assert sorted(got_gen, key=repr) == sorted(exp_gen, key=repr)

@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-import reference_loads as ref
+import sequential_loads as seq
 from martworks import jobs
 from martworks.plans import loads
 from martworks.sources.stores import CatalogStore
@@ -33,9 +33,9 @@ def _report(df, feed):
 def test_loads_match_sequential_statement(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     users, orders = _pd(path, "shop_users"), _pd(path, "shop_orders")
-    exp_u, rep_u = ref.load_users(_pd(path, "user_feed"), users)
-    exp_o, rep_o = ref.load_orders(_pd(path, "order_feed"), users, orders)
-    exp_d, rep_d = ref.load_details(_pd(path, "detail_feed"), orders, _pd(path, "products"), _pd(path, "order_details"))
+    exp_u, rep_u = seq.load_users(_pd(path, "user_feed"), users)
+    exp_o, rep_o = seq.load_orders(_pd(path, "order_feed"), users, orders)
+    exp_d, rep_d = seq.load_details(_pd(path, "detail_feed"), orders, _pd(path, "products"), _pd(path, "order_details"))
     assert _keys(jobs.load_user_batches(spark, path), "user_id") == exp_u
     assert _keys(jobs.load_order_batches(spark, path), "order_id") == exp_o
     assert _keys(jobs.load_detail_batches(spark, path), "order_detail_id") == exp_d
