@@ -189,6 +189,11 @@ def stock_coverage(spark, root):
     return reports.stock_coverage(mart(spark, root), _read(spark, root, "products"), AS_OF)
 
 
+def stock_days_of_cover(spark, root):
+    """Days of stock left at the last thirty days' selling rate, fewest first."""
+    return reports.stock_days_of_cover(mart(spark, root), _read(spark, root, "products"), AS_OF)
+
+
 def frequent_product_pairs(spark, root):
     """Product pairs bought together in at least one in a thousand orders, with support, confidence and lift."""
     return products.frequent_product_pairs(mart(spark, root))
@@ -355,6 +360,11 @@ def late_order_rows(spark, root):
     return feeds.late_order_rows(_read(spark, root, "order_feed"))
 
 
+def late_feed_batches(spark, root):
+    """Per order feed batch, the share of rows arriving more than a day late and the longest lag."""
+    return feeds.late_feed_batches(_read(spark, root, "order_feed"))
+
+
 def feed_lag_quantiles(spark, root):
     """Per arrival day, approximate median and 95th percentile feed delay."""
     return feeds.feed_lag_quantiles(_read(spark, root, "order_feed"))

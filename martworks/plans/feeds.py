@@ -262,3 +262,30 @@ STREAMED_REVENUE_BY_CATEGORY_SQL = f"""
 SELECT category_name, CAST(SUM(total_price_per_product) AS DECIMAL(31,2)) AS revenue, COUNT(*) AS lines
 FROM ({ENRICHED_LINES_SQL}) GROUP BY category_name
 """
+
+
+def late_feed_batches(feed: DataFrame, hours: float = 24.0) -> DataFrame:
+    """Per order feed batch: distinct rows, rows later than ``hours``, their share and the longest lag.
+
+    Rows whose order date does not convert count in ``rows`` but are never late.
+    """
+    typed = distinct_rows(feed).select("batch_id", "received_at", parse_timestamp("order_date").alias("od"))
+    lag = seconds_between("received_at", "od") / F.lit(3600.0)
+    late = F.coalesce(lag > F.lit(hours), F.lit(False))
+    agg = typed.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_rows"),
+        F.max(F.when(late, lag)).alias("max_lag_hours"))
+    return agg.select("batch_id", "rows", "late_rows",
+                      (F.col("late_rows").cast("double") / F.col("rows").cast("double")).alias("late_share"),
+                      "max_lag_hours")
+
+
+LATE_FEED_BATCHES_SQL = f"""
+SELECT batch_id, COUNT(*) AS rows, CAST(SUM(CASE WHEN lag > 24.0 THEN 1 ELSE 0 END) AS BIGINT) AS late_rows,
+       CAST(SUM(CASE WHEN lag > 24.0 THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*) AS late_share,
+       MAX(CASE WHEN lag > 24.0 THEN lag END) AS max_lag_hours
+FROM (SELECT batch_id, (epoch_us(received_at) - epoch_us(od)) / 1000000.0 / 3600.0 AS lag
+      FROM (SELECT *, {_ts_sql('order_date')} AS od FROM (SELECT DISTINCT * FROM order_feed)))
+GROUP BY batch_id
+"""

@@ -357,3 +357,31 @@ SELECT MIN(category_name) AS category_name, CAST(SUM(r) AS DECIMAL(31,2)) AS tot
 FROM (SELECT category_name, SUM(total_price_per_product) AS r FROM m GROUP BY category_name)
 GROUP BY lower(strip_accents(category_name)) ORDER BY total_revenue DESC, category_name
 """)
+
+
+def stock_days_of_cover(mart: DataFrame, products: DataFrame, as_of: dt.datetime = AS_OF, days: int = 30) -> DataFrame:
+    """Days of stock left at the recent selling rate, for products sold in the last ``days``.
+
+    ``daily_units`` is the units sold in the ``days`` before ``as_of`` divided by
+    ``days``; ``days_of_cover`` is stock over that rate.  Products with no stock
+    count are left out.  Sorted by fewest days of cover, then product id.
+    """
+    end, start = ntz_literal(as_of), ntz_literal(as_of - dt.timedelta(days=days))
+    recent = (mart.filter((F.col("order_date") >= start) & (F.col("order_date") < end))
+              .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units")))
+    stock = products.select("product_id", "stock_quantity").filter(F.col("stock_quantity").isNotNull())
+    rate = F.col("units").cast("double") / F.lit(float(days))
+    out = stock.join(recent.filter(F.col("units") > 0), "product_id").select(
+        "product_id", "stock_quantity", rate.alias("daily_units"),
+        (F.col("stock_quantity").cast("double") / rate).alias("days_of_cover"))
+    return out.orderBy("days_of_cover", "product_id")
+
+
+STOCK_DAYS_OF_COVER_SQL = _mart_sql("""
+SELECT p.product_id, p.stock_quantity, r.units / 30.0 AS daily_units, p.stock_quantity / (r.units / 30.0) AS days_of_cover
+FROM products p
+JOIN (SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units FROM m
+      WHERE order_date >= TIMESTAMP '2024-12-02 00:00:00' AND order_date < TIMESTAMP '2025-01-01 00:00:00'
+      GROUP BY product_id) r ON p.product_id = r.product_id
+WHERE p.stock_quantity IS NOT NULL AND r.units > 0
+""")
