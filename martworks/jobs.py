@@ -220,6 +220,12 @@ def category_rollup_revenue(spark, root):
                                               _read(spark, root, "product_categories"))
 
 
+def category_rollup_units(spark, root):
+    """Units and distinct orders per category subtree and order month."""
+    return categories.category_rollup_units(mart(spark, root), _read(spark, root, "products"),
+                                            _read(spark, root, "product_categories"))
+
+
 # --- stored tables -----------------------------------------------------------------
 
 def heavy_hitter_products(spark, root):

@@ -126,3 +126,35 @@ SELECT c.category_id, c.name, CAST(COALESCE(o.own, 0) AS DECIMAL(31,2)) AS own_r
 FROM product_categories c LEFT JOIN own o ON o.category_id = c.category_id
 LEFT JOIN sub s ON s.ancestor = c.category_id
 """
+
+
+def category_rollup_units(mart: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Units and distinct orders per category, its descendants included, per order month.
+
+    Each mart row counts for its product's category and every existing
+    ancestor that category reaches (at most the tree depth per row); a broken
+    chain stops where it breaks.  Rows with a NULL order date form a NULL month.
+    """
+    from martworks.functions.columns import month_start
+
+    lines = (mart.select("product_id", "order_id", "quantity", month_start("order_date").alias("month"))
+             .join(products.select("product_id", "category_id"), "product_id"))
+    walked = _walk(categories).select(F.col("node_id").alias("category_id"), "visited")
+    spread = lines.join(walked, "category_id").select(
+        F.explode("visited").alias("category_id"), "month", "order_id", "quantity")
+    return spread.groupBy("category_id", "month").agg(
+        F.sum("quantity").cast("bigint").alias("units"), F.countDistinct("order_id").alias("orders"))
+
+
+def category_rollup_units_sql(mart_sql: str) -> str:
+    """DuckDB statement of :func:`category_rollup_units` over a mart statement."""
+    return f"""
+WITH m AS ({mart_sql}),
+l AS (SELECT p.category_id, m.order_id, m.quantity, CAST(date_trunc('month', m.order_date) AS DATE) AS month
+      FROM m JOIN products p ON m.product_id = p.product_id),
+s AS (SELECT unnest(w.visited) AS category_id, l.month, l.order_id, l.quantity
+      FROM l JOIN ({_WALK_SQL}) w ON w.node_id = l.category_id)
+SELECT CAST(category_id AS INTEGER) AS category_id, month, CAST(SUM(quantity) AS BIGINT) AS units,
+       COUNT(DISTINCT order_id) AS orders
+FROM s GROUP BY 1, 2
+"""
