@@ -70,6 +70,7 @@ def test_keys_are_dense_ordered_and_independent_of_partitioning(spark, pairs, pa
 
 
 def test_checks_find_exactly_the_faults(spark):
+    # Made-up users with a repeated key, a NULL key, shared emails and phones.
     users = spark.createDataFrame([
         (1, "a@x.test", None), (2, "a@x.test", None), (3, "A@x.test", "555"), (4, None, "555"), (None, "n@x.test", None),
         (5, "e@x.test", None), (5, "f@x.test", None),
