@@ -4,8 +4,8 @@ A global ``row_number()`` without a partition runs in a single task, and
 ``monotonically_increasing_id()`` leaves gaps.  ``assign_keys`` instead
 range-partitions the rows on the insert order, sorts each range, numbers rows
 within their range, and adds the running count of all earlier ranges.  The
-per-range counts have one row per range (a fixed, small number), so that table
-is broadcast.  Hot values of the leading column do not matter: range
+per-range counts have one row per range (at most the shuffle partition
+count), so that table is broadcast.  Hot values of the leading column do not matter: range
 boundaries are drawn from the full sort key plus a tie-breaker, so a large
 batch, or a large group of identical copies, spreads over many ranges.  The numbered ranges are written once to the checkpoint folder,
 so the counts and the numbering always see the same layout, also when tasks
@@ -33,14 +33,16 @@ def assign_keys(
     on it receive consecutive keys in either order.  The keys do not depend on
     how ``df`` is partitioned.
     """
-    spark = df.sparkSession
-    n = num_ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     # Rows that tie on the order (copies) get a tie-breaker, so that range
     # boundaries can fall inside a large group of copies too.
     tied = df.withColumn("_mw_tie", F.monotonically_increasing_id())
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by] + [F.col("_mw_tie")]
+    # Without a fixed count, adaptive execution sizes the ranges to the data by
+    # merging neighbouring ones, which keeps them in order.
+    repartitioned = (tied.repartitionByRange(num_ranges, *order_cols) if num_ranges
+                     else tied.repartitionByRange(*order_cols))
     ranged = (
-        tied.repartitionByRange(n, *order_cols)
+        repartitioned
         .sortWithinPartitions(*order_cols)
         .withColumn("_mw_range", F.spark_partition_id())
         .withColumn("_mw_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
