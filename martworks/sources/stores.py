@@ -140,7 +140,12 @@ class CatalogStore(Store):
         return f"catalog:{self.database}.{table}".lower()
 
     def sql(self, spark: SparkSession, statement: str) -> DataFrame:
-        """Run one query with unqualified names resolved in this database."""
+        """Run one query with unqualified names resolved in this database.
+
+        The session's current database is switched only while the statement is
+        analysed and then restored; threads sharing one session should not
+        call this at the same time.
+        """
         previous = spark.catalog.currentDatabase()
         spark.catalog.setCurrentDatabase(self.database)
         try:
