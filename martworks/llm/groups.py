@@ -26,6 +26,7 @@ def shared_cells(cells: DataFrame) -> DataFrame:
 
     Of cells that hold exactly the same items, one is kept.
     """
+    cells = cells.repartition("cell")  # one shuffle serves the counts and the join
     sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"), F.min("id").alias("first"))
     live = sizes.where("size > 1").groupBy("size", "members", "first").agg(F.min("cell").alias("cell"))
     return cells.join(live.select("cell", "size"), "cell")

@@ -17,8 +17,11 @@ from martworks.llm.groups import components, shared_cells
 from martworks.llm.storage import stored
 
 SHINGLE = 8
-BANDS, BAND_ROWS = 8, 3
+MASKS = 9
+# The twelve lines of a 3 x 3 plane: nine values give twelve bands of three, any two of which share one value at most.
+BANDS = [(0, 1, 2), (3, 4, 5), (6, 7, 8), (0, 3, 6), (1, 4, 7), (2, 5, 8), (0, 4, 8), (1, 5, 6), (2, 3, 7), (0, 5, 7), (1, 3, 8), (2, 4, 6)]
 BLOCK = 8
+OUTER = " \t\r\x0b\x0c"
 
 
 def _bytes(line: Column) -> Column:
@@ -42,24 +45,31 @@ def _shingle_set(line: Column) -> Column:
 def _lines(documents: DataFrame) -> DataFrame:
     """Lines that are not blank: document, position, text without outer white space, 128-bit key."""
     split = documents.select("id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-    line = F.regexp_replace("raw", r"^\s+|\s+$", "")
-    line = F.when(F.col("raw").rlike(r"^\s|\s$"), line).otherwise(F.col("raw"))
-    split = split.select("id", "at", line.alias("line")).where("line != ''")
+    split = split.select("id", "at", F.trim(F.col("raw"), F.lit(OUTER)).alias("line")).where("line != ''")
     return split.withColumn("key", F.xxhash64("line")).withColumn("check", F.xxhash64(F.lit(1), "line"))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Occurrences, first place and band cells of each distinct line."""
+    """Occurrences and MinHash values of each distinct line.
+
+    Only numbers are aggregated, so that a line's shingles are folded in a hash
+    table as they are made and never sorted.
+    """
     units = lines.withColumn("units", _bytes(F.col("line"))).withColumn("place", F.explode(_places(F.col("units"))))
-    hashed = units.select("id", "at", "key", "check", "place", _shingle(F.col("units"), F.col("place")).alias("hash"))
+    hashed = units.select("key", "check", "place", _shingle(F.col("units"), F.col("place")).alias("hash"))
     # the shingle whose hash is nearest to a fixed mask is as random as the smallest one
-    masks = [(0x9E3779B97F4A7C15 * (k + 1)) % (1 << 63) for k in range(BANDS * BAND_ROWS)]
+    masks = [(0x9E3779B97F4A7C15 * (k + 1)) % (1 << 63) for k in range(MASKS)]
     least = [F.min(F.col("hash").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(masks)]
     found = hashed.groupBy("key", "check").agg(
-        F.min(F.struct("id", "at")).alias("first"), F.sum((F.col("place") == 0).cast("long")).alias("copies"), *least
+        F.sum((F.col("place") == 0).cast("long")).alias("copies"), *least
     )
-    cells = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)])
-    return found.select("key", "check", "first", "copies", cells.alias("cells"))
+    return found
+
+
+def _cells(signatures: DataFrame) -> DataFrame:
+    """One row (``id``, ``cell``) for each band of each line."""
+    cells = F.array(*[F.xxhash64(F.lit(n), *[f"m{k}" for k in band]) for n, band in enumerate(BANDS)])
+    return signatures.select(F.col("key").alias("id"), F.explode(cells).alias("cell"))
 
 
 def _pairs(cells: DataFrame) -> DataFrame:
@@ -82,14 +92,17 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     lines = _lines(documents)
     distinct = stored(_signatures(lines), "lines")
     cells = stored(
-        shared_cells(distinct.select(F.col("key").alias("id"), F.explode("cells").alias("cell")))
+        shared_cells(_cells(distinct))
         .join(distinct.select(F.col("key").alias("id"), "copies"), "id"), "cells",
     )
     pairs = stored(_pairs(cells), "pairs")
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
-    wanted = ends.join(distinct, "key").groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("key", F.col("first.at").alias("at"))).alias("wanted"))
+    met = distinct.join(ends.select("key", F.lit(True).alias("paired")), "key", "left").where("copies > 1 or paired").select("key", "check")
+    places = stored(lines.select("id", "at", "key", "check").join(met, ["key", "check"]), "places")
+    firsts = places.join(ends, "key").groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"))
+    wanted = firsts.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("key", F.col("first.at").alias("at"))).alias("wanted"))
     texts = documents.join(wanted, "id").select(F.split("text", "\n").alias("split"), F.explode("wanted").alias("one"))
-    texts = stored(texts.select("one.key", F.regexp_replace(F.col("split")[F.col("one.at")], r"^\s+|\s+$", "").alias("line")), "texts")
+    texts = stored(texts.select("one.key", F.trim(F.col("split")[F.col("one.at")], F.lit(OUTER)).alias("line")), "texts")
     compared = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"
     )
@@ -101,14 +114,12 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     alike = sets.where(common >= threshold * (F.size("left") + F.size("right") - common) - 1e-9)
     joined = components(alike.select("a", "b"))
     joined = joined.union(joined.select("component", "component").distinct()).withColumnRenamed("id", "key")
-    repeated = distinct.join(joined, "key", "left").where("copies > 1 or component is not null").select(
-        "key", "check", F.coalesce("component", "key").alias("component"), "first"
+    own = F.when(F.col("component").isNull(), F.col("check"))
+    owned = places.join(joined, "key", "left").select("id", "at", F.struct(F.coalesce("component", "key"), own).alias("owner"))
+    kept = owned.groupBy("owner").agg(F.min(F.struct("id", "at")).alias("kept"))
+    return owned.join(kept, "owner").where((F.col("id") != F.col("kept.id")) | (F.col("at") != F.col("kept.at"))).groupBy("id").agg(
+        F.collect_set("at").alias("gone")
     )
-    kept = repeated.groupBy("component").agg(F.min("first").alias("kept"))
-    places = repeated.join(kept, "component").select("key", "check", "kept")
-    return lines.select("id", "at", "key", "check").join(places, ["key", "check"]).where(
-        (F.col("id") != F.col("kept.id")) | (F.col("at") != F.col("kept.at"))
-    ).groupBy("id").agg(F.collect_set("at").alias("gone"))
 
 
 def _named(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
