@@ -21,9 +21,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 _TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-# A plain decimal number with optional sign, optional fraction of up to two
-# digits, and optional surrounding spaces.
-_DECIMAL_TEXT = r"^\s*[+-]?\d+(\.\d{1,2})?\s*$"
+# A plain decimal number with optional sign and surrounding spaces; digits on
+# either side of the point may be missing, not on both.
+_DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 # A plain integer with optional sign and surrounding spaces.
 _INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
@@ -42,9 +42,12 @@ def parse_timestamp(text: str | Column) -> Column:
 
 
 def parse_money(text: str | Column) -> Column:
-    """decimal(10,2) from plain decimal text; NULL if malformed or above the type's range."""
+    """decimal(10,2) from plain decimal text; NULL if malformed or above the type's range.
+
+    Further decimals are rounded half up, as a database does on insert.
+    """
     s = _col(text)
-    value = F.trim(s).try_cast("decimal(20,2)")
+    value = F.trim(s).try_cast("decimal(20,2)")  # rounds half up
     fits = F.abs(value) <= F.lit(MONEY_MAX).cast(MONEY)
     return F.when(s.rlike(_DECIMAL_TEXT) & fits, value.cast(MONEY))
 

@@ -20,6 +20,7 @@ from martworks.plans.marts import (
     build_incremental_mart,
     build_marts,
     daily_refresh,
+    mart_from_store,
     materialize_mart_by_month,
     refresh_incremental_mart,
 )
@@ -456,7 +457,8 @@ def query_scan(spark, root):
 
 def build_sql_marts(spark, root):
     """Build the marts of the shipped insert specs from their SQL files, over the stored tables."""
-    return build_marts(spark, MART_SPECS, _source(spark, root))[MART_TABLE]
+    store = _source(spark, root)
+    return build_marts(spark, MART_SPECS, store, {"sales_lines": mart_from_store(spark, store)})[MART_TABLE]
 
 
 def materialize_mart_by_month_job(spark, root):
@@ -615,7 +617,7 @@ def restartable_order_load(spark, root):
     """Run the checked order load over the order feed as a stream; return every appended order."""
     base = run_location(spark, "order_stream_load")
     store = _working_copy(spark, root, ["shop_orders"], "order_stream_load")
-    streams.await_query(streams.restartable_order_load(
-        streams.read_feed(spark, _feed_path(root, "order_feed")), _read(spark, root, "shop_users"), store,
-        f"{base}/checkpoint"))
+    streams.await_query(streams.land_orders(
+        streams.read_feed(spark, _feed_path(root, "order_feed")), store, f"{base}/checkpoint"))
+    streams.load_landed_orders(_read(spark, root, "shop_users"), store)
     return store.read(spark, loads.log_table("shop_orders"))

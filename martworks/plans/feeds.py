@@ -194,7 +194,7 @@ def _ts_sql(c: str) -> str:
 
 
 def _money_sql(c: str) -> str:
-    return (f"CASE WHEN regexp_full_match({c}, '\\s*[+-]?\\d+(\\.\\d{{1,2}})?\\s*') "
+    return (f"CASE WHEN regexp_full_match({c}, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*') "
             f"AND abs(TRY_CAST(trim({c}) AS DECIMAL(20,2))) <= 99999999.99 "
             f"THEN CAST(TRY_CAST(trim({c}) AS DECIMAL(20,2)) AS DECIMAL(10,2)) END")
 

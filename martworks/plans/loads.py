@@ -354,14 +354,3 @@ SELECT (SELECT COALESCE(MAX(order_detail_id), 0) FROM order_details)
        batch_id, row_no
 FROM f WHERE batch_id NOT IN (SELECT batch_id FROM bad)
 """
-
-
-def refreshed_mart_sql(mart_sql: str) -> str:
-    """DuckDB statement of the mart over the stored tables after both loads."""
-    orders = f"(SELECT order_id, user_id, order_date, total_amount, status, delivery_date FROM shop_orders " \
-             f"UNION ALL SELECT order_id, user_id, order_date, total_amount, status, delivery_date FROM ({ORDER_LOAD_SQL}))"
-    lines = f"(SELECT order_detail_id, order_id, product_id, quantity, price_per_unit, total_price FROM order_details " \
-            f"UNION ALL SELECT order_detail_id, order_id, product_id, quantity, price_per_unit, total_price " \
-            f"FROM ({DETAIL_LOAD_SQL}))"
-    return mart_sql.replace("FROM shop_orders o", f"FROM {orders} o").replace(
-        "JOIN order_details od", f"JOIN {lines} od")

@@ -39,8 +39,15 @@ def run_script(spark: SparkSession, store: CatalogStore, script: str) -> None:
     store.sql(spark, f"BEGIN\n{body}\nEND")
 
 
-def build_marts(spark: SparkSession, spec_dir: str, store: CatalogStore) -> dict[str, DataFrame]:
-    """Build every mart declared by an insert spec below ``spec_dir``; return the built tables."""
+def build_marts(spark: SparkSession, spec_dir: str, store: CatalogStore,
+                frames: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Build every mart declared by an insert spec below ``spec_dir``; return the built tables.
+
+    The scripts read the store's tables, and ``frames`` under their names, so a
+    mart's joins can be written once as a DataFrame and only stored by SQL.
+    """
+    for name, frame in (frames or {}).items():
+        frame.createOrReplaceTempView(name)
     built = {}
     for spec in discover(spec_dir):
         if spec.task_type != "insert":

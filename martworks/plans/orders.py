@@ -88,13 +88,17 @@ WHERE o.total_amount <> l.lines_total
 
 
 def price_deviation(details: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines sold at a unit price other than the list price, once per line id."""
-    lines = details.select("order_detail_id", "product_id", "price_per_unit").dropDuplicates(["order_detail_id"])
+    """Lines sold at a unit price other than the list price, once per line id.
+
+    A list price of zero has no deviation in percent: NULL.
+    """
+    lines = details.select("order_detail_id", "product_id", "price_per_unit")
     listed = products.select("product_id", F.col("price").alias("list_price"))
     joined = lines.join(listed, "product_id").filter(F.col("price_per_unit") != F.col("list_price"))
+    joined = joined.dropDuplicates(["order_detail_id"])
     ppu, price = F.col("price_per_unit").cast("double"), F.col("list_price").cast("double")
     return joined.select("order_detail_id", "product_id", "price_per_unit", "list_price",
-                         ((ppu - price) / price * F.lit(100.0)).alias("deviation_pct"))
+                         (F.try_divide(ppu - price, price) * F.lit(100.0)).alias("deviation_pct"))
 
 
 PRICE_DEVIATION_SQL = """

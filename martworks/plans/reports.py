@@ -22,7 +22,7 @@ from martworks.functions.columns import month_start
 from martworks.functions.convert import fold_case_and_accents
 from martworks.operators.derive import ntz_literal
 from martworks.operators.ranking import percent_of_total, sort_by_measure, top_k, top_k_per_group
-from martworks.plans.sales import SALES_ANALYSIS_SQL
+from martworks.plans.sales import MART_SQL
 
 AS_OF = dt.datetime(2025, 1, 1)
 
@@ -30,7 +30,7 @@ REVENUE = "total_price_per_product"
 
 
 def _mart_sql(body: str) -> str:
-    return f"WITH m AS ({SALES_ANALYSIS_SQL})\n{body}"
+    return f"WITH m AS ({MART_SQL})\n{body}"
 
 
 # --- revenue -----------------------------------------------------------------

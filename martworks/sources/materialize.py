@@ -18,20 +18,7 @@ from pyspark.sql import DataFrame
 def materialize(df: DataFrame, store, table: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as ``store``'s table ``table`` and return the stored table."""
     spark = df.sparkSession
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{table}__staging_{tag}"
-    writer = df.write.format("parquet").mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    try:
-        writer.saveAsTable(store.qualified(staging))
-    except Exception:
-        if store.exists(spark, staging):
-            spark.sql(f"DROP TABLE {store.qualified(staging)}")
-        raise
-    if store.exists(spark, table):
-        spark.sql(f"ALTER TABLE {store.qualified(table)} RENAME TO {store.qualified(f'{table}__replaced_{tag}')}")
-    spark.sql(f"ALTER TABLE {store.qualified(staging)} RENAME TO {store.qualified(table)}")
+    swap_in(spark, store, {table: stage(df, store, table, partition_by)})
     if partition_by:
         # A renamed partitioned table still lists the staging partition paths.
         spark.sql(f"ALTER TABLE {store.qualified(table)} RECOVER PARTITIONS")
@@ -40,24 +27,50 @@ def materialize(df: DataFrame, store, table: str, partition_by: list[str] | None
 
 
 def stage(df: DataFrame, store, table: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to a new staging table next to ``table`` and return its name."""
+    """Write ``df`` to a new staging table next to ``table`` and return its name.
+
+    A write that fails leaves no staging table behind.
+    """
     staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
     writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(store.qualified(staging))
+    try:
+        writer.saveAsTable(store.qualified(staging))
+    except Exception:
+        if store.exists(df.sparkSession, staging):
+            df.sparkSession.sql(f"DROP TABLE {store.qualified(staging)}")
+        raise
     return staging
 
 
+def rename(spark, store, old: str, new: str) -> None:
+    """Give a table of ``store`` another name."""
+    spark.sql(f"ALTER TABLE {store.qualified(old)} RENAME TO {store.qualified(new)}")
+
+
 def swap_in(spark, store, staged: dict[str, str]) -> None:
-    """Rename every staged table into place, one catalog rename per table.
+    """Rename every staged table into place, or none.
 
-    All data is already written when this runs, so the swaps take moments;
-    previous versions are kept under ``__replaced_<id>`` names.
+    All data is already written when this runs, so the swaps take moments.  If a
+    rename fails, those before it are taken back in reverse order and the error
+    is raised.  Previous versions are kept under ``__replaced_<id>`` names.
     """
     tag = uuid.uuid4().hex[:12]
-    for table, staging in staged.items():
-        if store.exists(spark, table):
-            spark.sql(f"ALTER TABLE {store.qualified(table)} RENAME TO {store.qualified(f'{table}__replaced_{tag}')}")
-        spark.sql(f"ALTER TABLE {store.qualified(staging)} RENAME TO {store.qualified(table)}")
-        spark.catalog.refreshTable(store.qualified(table))
+    done: list[tuple[str, str]] = []
+    try:
+        for table, staging in staged.items():
+            moves = [(staging, table)]
+            if store.exists(spark, table):
+                moves.insert(0, (table, f"{table}__replaced_{tag}"))
+            for move in moves:
+                rename(spark, store, *move)
+                done.append(move)
+    except Exception:
+        for old, new in reversed(done):
+            rename(spark, store, new, old)
+        raise
+    finally:
+        for table in staged:
+            if store.exists(spark, table):
+                spark.catalog.refreshTable(store.qualified(table))

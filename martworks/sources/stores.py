@@ -15,6 +15,7 @@ which writes a staging table first and swaps it in only when it is complete.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -262,17 +263,45 @@ def write_table(df: DataFrame, store: Store, table: str, mode: str = "overwrite"
 
 
 def _reads_table(df: DataFrame, store: Store, table: str) -> bool:
-    """Whether ``df``'s plan scans ``store``'s ``table``."""
-    plan = df._jdf.queryExecution().analyzed().toString().lower()
+    """Whether ``df``'s plan scans ``store``'s ``table``, by the scanned table's name, root folder or options."""
+    plan = df._jdf.queryExecution().analyzed()
+    plans = [plan, *_items(plan.subqueriesAll())]
+    return any(_scans(leaf, df.sparkSession, store, table) for p in plans for leaf in _items(p.collectLeaves()))
+
+
+def _items(seq) -> list:
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _scans(leaf, spark: SparkSession, store: Store, table: str) -> bool:
+    if leaf.getClass().getSimpleName() != "LogicalRelation":
+        return False
+    relation = leaf.relation()
+    kind = relation.getClass().getSimpleName()
     if isinstance(store, CatalogStore):
-        return f"{store.database}.{table}".lower() in plan.replace("`", "")
-    if isinstance(store, FolderStore):
-        return store.path(table).lower() in plan
-    if isinstance(store, JdbcStore):
-        return store.url.lower() in plan and table.lower() in plan
+        held = leaf.catalogTable()
+        if held.isEmpty():
+            return False
+        name = held.get().identifier()
+        database = name.database().get() if name.database().isDefined() else ""
+        return f"{database}.{name.table()}".lower() == f"{store.database}.{table}".lower()
+    if isinstance(store, FolderStore) and kind == "HadoopFsRelation":
+        path = spark._jvm.org.apache.hadoop.fs.Path(store.path(table))
+        target = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toString()
+        return any(f"{root.toString()}/".startswith(f"{target}/") for root in _items(relation.location().rootPaths()))
+    if isinstance(store, JdbcStore) and kind == "JDBCRelation":
+        options = relation.jdbcOptions()
+        return options.url() == store.url and mentions(options.tableOrQuery(), table)
     return False
 
 
+def mentions(source: str, table: str) -> bool:
+    """Whether a JDBC source, a table's name or a query in brackets, names ``table`` as a whole word."""
+    plain = re.sub(r"[`\"\[\]]", "", source).lower()
+    name = re.escape(re.sub(r"[`\"\[\]]", "", table).lower())
+    return re.search(rf"(?<![\w$]){name}(?![\w$])", plain) is not None
+
+
 def partitioning_for(spark: SparkSession, store: Store, table: str, column: str, num_partitions: int) -> Partitioning | None:
     """Parallel-read settings for ``table``, with bounds from one MIN/MAX query.
 

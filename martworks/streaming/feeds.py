@@ -13,7 +13,8 @@ progress, and a sink that is either a file sink (append-only results) or a
   :func:`revenue_by_category`) read the de-duplicated rows as a stream of
   their own, so each query holds a single stateful operator.
 * :func:`enrich_details` joins streamed order lines to the stored tables.
-* :func:`restartable_order_load` runs the checked order load per micro-batch.
+* :func:`land_orders` stores the rows of insert batches as they arrive, and
+  :func:`load_landed_orders` runs the checked load on those that are complete.
 """
 
 from __future__ import annotations
@@ -140,15 +141,35 @@ def revenue_by_category(enriched: DataFrame) -> DataFrame:
         F.sum("total_price_per_product").alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
 
-def restartable_order_load(feed: DataFrame, users: DataFrame, store, checkpoint: str,
-                           table: str = "shop_orders") -> StreamingQuery:
-    """Run the checked order load on each micro-batch of the order feed.
+INBOX_SUFFIX = "__inbox"
 
-    Progress is the query's checkpoint; the load itself appends through a load
-    log, so a micro-batch replayed after a stop appends nothing twice.
+
+def land_orders(feed: DataFrame, store, checkpoint: str, table: str = "shop_orders") -> StreamingQuery:
+    """Append arriving order feed rows to the table's inbox, whatever batch they belong to.
+
+    A batch may be spread over many files and micro-batches, so nothing is
+    decided here.  A micro-batch replayed after a stop lands its rows again; the
+    load takes rows of equal batch and position as one.
     """
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        load_order_batches(batch, users, store, table)
+    def sink(rows: DataFrame, epoch_id: int) -> None:
+        store.write(rows, table + INBOX_SUFFIX, mode="append")
 
     return (feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
             .trigger(availableNow=True).start())
+
+
+def load_landed_orders(users: DataFrame, store, table: str = "shop_orders", through: int | None = None) -> DataFrame | None:
+    """Run the checked load on the landed batches, in ascending order; return all rows loaded so far.
+
+    ``through`` is the last batch that the sender has completed along with all
+    before it; later ones wait for the next call.  None means that the feed has
+    ended.  Batches loaded before are passed over, and an append that a stop cut
+    short is finished first.
+    """
+    spark = users.sparkSession
+    if not store.exists(spark, table + INBOX_SUFFIX):
+        return None
+    landed = store.read(spark, table + INBOX_SUFFIX)
+    if through is not None:
+        landed = landed.where(F.col("batch_id") <= through)
+    return load_order_batches(landed, users, store, table)

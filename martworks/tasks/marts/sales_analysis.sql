@@ -1,28 +1,4 @@
--- sales_analysis: one row per order line with its order, buyer, product and
--- the product's own category. Lines missing any partner drop out; repeated
--- lines stay repeated. Runs with the shop tables' database as the current one.
+-- The rows are those of the frame `sales_lines`, which the job offers by name.
 DROP TABLE IF EXISTS sales_analysis;
 
-CREATE TABLE sales_analysis USING parquet AS
-WITH buyers AS (
-    SELECT ord.order_id, ord.order_date, ord.total_amount, ord.status,
-           usr.user_id, usr.first_name, usr.last_name, usr.email, usr.phone, usr.loyalty_status
-    FROM shop_orders ord
-    JOIN shop_users usr ON usr.user_id = ord.user_id
-),
-catalog AS (
-    SELECT prd.product_id, prd.name AS product_name, cat.name AS category_name
-    FROM products prd
-    JOIN product_categories cat ON cat.category_id = prd.category_id
-)
-SELECT b.user_id,
-       concat(b.first_name, ' ', b.last_name) AS full_name,
-       b.email, b.phone, b.loyalty_status,
-       b.order_id, b.order_date, b.total_amount AS order_total,
-       c.product_id, c.product_name, c.category_name,
-       line.quantity, line.price_per_unit,
-       line.quantity * line.price_per_unit AS total_price_per_product,
-       b.status AS order_status
-FROM order_details line
-JOIN buyers b ON b.order_id = line.order_id
-JOIN catalog c ON c.product_id = line.product_id;
+CREATE TABLE sales_analysis USING parquet AS SELECT * FROM sales_lines;

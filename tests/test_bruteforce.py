@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import sequential_loads as seq
+from pyspark.sql import functions as F
+
 from martworks import jobs
 from martworks.plans import orders as order_plans
 
@@ -27,6 +29,71 @@ def _mart_pd(folder):
     return m.merge(c, on="category_id", suffixes=("", "_c"))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_mart_equals_lookups_in_plain_python(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    held = {t: pq.read_table(f"{path}/{t}.parquet").to_pylist()
+            for t in ("shop_users", "shop_orders", "order_details", "products", "product_categories")}
+
+    def by(table, key):
+        found = collections.defaultdict(list)
+        for row in held[table]:
+            if row[key] is not None:
+                found[row[key]].append(row)
+        return found
+
+    users, orders = by("shop_users", "user_id"), by("shop_orders", "order_id")
+    products, categories = by("products", "product_id"), by("product_categories", "category_id")
+    expected = collections.Counter()
+    for line in held["order_details"]:
+        for order in orders.get(line["order_id"], ()):
+            for user in users.get(order["user_id"], ()):
+                for product in products.get(line["product_id"], ()):
+                    for category in categories.get(product["category_id"], ()):
+                        expected[order["order_id"], user["user_id"], user["email"], product["product_id"], product["name"],
+                                 category["name"], line["quantity"], line["price_per_unit"], order["status"]] += 1
+    got = collections.Counter(
+        (r.order_id, r.user_id, r.email, r.product_id, r.product_name, r.category_name, r.quantity, r.price_per_unit, r.order_status)
+        for r in jobs.sales_analysis_rows(spark, path).collect())
+    assert got == expected
+
+
+def test_incremental_mart_equals_a_full_rebuild(spark, data_root):
+    from martworks.plans import marts
+    from martworks.sources.replicate import replicate_table
+    from martworks.sources.stores import CatalogStore, FolderStore
+
+    source, store = FolderStore(f"{data_root}/sf0.001"), CatalogStore.create(spark, "grown")
+    for name in ("shop_users", "shop_orders", "order_details", "products", "product_categories"):
+        replicate_table(spark, source, name, store)
+    marts.build_incremental_mart(spark, store)
+    top = store.read(spark, "shop_orders").agg({"order_id": "max"}).first()[0]
+    orders = store.read(spark, "shop_orders").where("order_id <= 20").withColumn("order_id", F.col("order_id") + top)
+    lines = store.read(spark, "order_details").where("order_id <= 20").select(
+        (F.col("order_detail_id") + 10**6).alias("order_detail_id"), (F.col("order_id") + top).alias("order_id"),
+        "product_id", "quantity", "price_per_unit", "total_price")
+    store.write(orders.checkpoint(), "shop_orders", mode="append")
+    store.write(lines.checkpoint(), "order_details", mode="append")
+    grown, whole = marts.refresh_incremental_mart(spark, store), marts.mart_from_store(spark, store)
+    assert lines.count() > 0
+    assert grown.exceptAll(whole).count() == whole.exceptAll(grown).count() == 0
+
+
+def test_zero_list_price_has_no_deviation(spark):
+    details = spark.createDataFrame([(1, 5, 2.0), (2, 6, 3.0)], "order_detail_id bigint, product_id bigint, price_per_unit double")
+    listed = spark.createDataFrame([(5, 0.0), (6, 2.0)], "product_id bigint, price double")
+    got = {r.order_detail_id: r.deviation_pct for r in order_plans.price_deviation(details, listed).collect()}
+    assert got == {1: None, 2: 50.0}
+
+
+def test_money_is_rounded_as_on_insert(spark):
+    from martworks.functions.convert import parse_money
+
+    texts = ["12.345", ".5", " 7. ", "-0.004", ".", "1,50", "99999999.994", "99999999.995"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_money("t").alias("v")).collect()
+    assert [None if r.v is None else str(r.v) for r in rows] == ["12.35", "0.50", "7.00", "0.00", None, None, "99999999.99", None]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_frequent_pairs(spark, data_root, folder):
     path = f"{data_root}/{folder}"

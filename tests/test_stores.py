@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from martworks.schema import SHOP_TABLES
 from martworks.sources.materialize import materialize
 from martworks.sources.replicate import multiset_audit, replicate_table, replicate_tables
 from martworks.sources.specs import discover
-from martworks.sources.stores import CatalogStore, FolderStore, JdbcStore, Partitioning, write_table
+from martworks.sources.stores import CatalogStore, FolderStore, JdbcStore, Partitioning, mentions, write_table
 from martworks import jobs
 
 
@@ -253,3 +255,50 @@ def test_specs_may_ask_for_parallel_reads(tmp_path):
     # Made-up connection details; no database is contacted.
     store = JdbcStore("jdbc:mysql://replica.internal.test:3306/shop", write_partitions=16)
     assert store.write_options("orders", keep_schema=False)["numPartitions"] == "16"
+
+
+def test_folder_overwrite_refuses_its_own_reader_and_takes_similar_names(spark, tmp_path):
+    store = FolderStore(str(tmp_path))
+    for name in ("orders", "orders_archive"):
+        write_table(spark.range(5), store, name)
+    with pytest.raises(ValueError):
+        write_table(store.read(spark, "orders").where("id > 2"), store, "orders")
+    assert store.read(spark, "orders").count() == 5
+    write_table(store.read(spark, "orders_archive").where("id > 2"), store, "orders")
+    assert store.read(spark, "orders").count() == 2
+
+
+def test_catalog_overwrite_takes_a_table_with_a_similar_name(spark):
+    store = CatalogStore.create(spark, "similar")
+    for name in ("orders", "orders_archive"):
+        write_table(spark.range(5), store, name)
+    write_table(store.read(spark, "orders_archive").where("id > 2"), store, "orders")
+    assert store.read(spark, "orders").count() == 2
+
+
+def test_jdbc_source_names_a_table_as_a_whole_word():
+    assert mentions('"shop"."orders"', "shop.orders")
+    assert mentions("(SELECT * FROM orders WHERE id > 1) AS q", "orders")
+    assert not mentions("orders_archive", "orders")
+
+
+@pytest.mark.parametrize("failing", range(1, 7))
+def test_swap_restores_every_table_when_a_rename_fails(spark, monkeypatch, failing):
+    store = CatalogStore.create(spark, "swap")
+    names = ["a", "b", "c"]
+    for name in names:
+        write_table(spark.range(3), store, name)
+    module = sys.modules["martworks.sources.materialize"]
+    staged = {name: module.stage(spark.range(9), store, name) for name in names}
+    calls, real = [], module.rename
+
+    def rename(*args):
+        calls.append(args)
+        if len(calls) == failing:
+            raise RuntimeError("the catalog is away")
+        real(*args)
+
+    monkeypatch.setattr(module, "rename", rename)
+    with pytest.raises(RuntimeError):
+        module.swap_in(spark, store, staged)
+    assert [store.read(spark, name).count() for name in names] == [3, 3, 3]

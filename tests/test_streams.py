@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -95,27 +97,23 @@ def test_enriched_lines_equal_batch_join(spark, data_root, tmp_path):
     assert got.count() == got.select(*FEED_ID).distinct().count()
 
 
-def test_restartable_order_load_equals_batch_load(spark, data_root, tmp_path):
-    path = f"{data_root}/sf0.001"
-    folder = FolderStore(path)
-    staged = _split_feed(folder.path("order_feed"), tmp_path / "staged", 3)
+def test_batches_split_over_files_load_as_a_whole(spark, data_root, tmp_path):
+    folder = FolderStore(f"{data_root}/sf0.001")
+    feed = pq.read_table(folder.path("order_feed"))
     feed_dir = tmp_path / "feed"
     feed_dir.mkdir()
     users = folder.read(spark, "shop_users")
     store = CatalogStore.create(spark, "stream_load")
     replicate_table(spark, folder, "shop_orders", store)
-    ck = str(tmp_path / "ck")
-
-    def run():
-        streams.await_query(streams.restartable_order_load(streams.read_feed(spark, str(feed_dir), 1), users, store, ck))
-
-    (feed_dir / "a.parquet").write_bytes(open(staged[0], "rb").read())
-    run()
-    for i, p in enumerate(staged[1:]):
-        (feed_dir / f"b{i}.parquet").write_bytes(open(p, "rb").read())
-    run()
-    run()
-    got = store.read(spark, loads.log_table("shop_orders"))
+    # every file holds rows of every batch; the later rows come first, with a stop after each file
+    for part in (2, 0, 1):
+        rows = np.arange(feed.num_rows) % 3 == part
+        pq.write_table(feed.filter(pa.array(rows)), str(feed_dir / f"part{part}.parquet"))
+        streams.await_query(streams.land_orders(streams.read_feed(spark, str(feed_dir), 1), store, str(tmp_path / "ck")))
+    middle = sorted(set(feed["batch_id"].to_pylist()))[len(feed["batch_id"].unique()) // 2]
+    streams.load_landed_orders(users, store, through=middle)
+    streams.load_landed_orders(users, store)
+    got = streams.load_landed_orders(users, store)
     expected, _ = loads.order_batches(folder.read(spark, "order_feed"), users, folder.read(spark, "shop_orders"))
     assert rows_of(got) == rows_of(expected.select(*got.columns))
     stored = store.read(spark, "shop_orders")
