@@ -17,7 +17,7 @@ from martworks.llm.storage import stored
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 BROADCAST_SOURCES = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -51,10 +51,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     return held.select("source", "source_size", "n_documents", F.least("most", F.coalesce(final, F.lit(0.0)) * F.col("weight")).alias("target"))
 
 
-def mix(documents: DataFrame, quality: Column | None = None, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", weights: tuple[float, ...] = SOURCE_WEIGHTS, most_epochs: int = MOST_EPOCHS, seed: int = 0) -> DataFrame:
+def mix(documents: DataFrame, quality: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", weights: tuple[float, ...] = SOURCE_WEIGHTS, most_epochs: int = MOST_EPOCHS, seed: int = 0) -> DataFrame:
     """How often the mix takes every document.
 
-    ``quality`` weighs a document in the sample (positive; null and absent: 1).
+    ``quality`` has rows (``labelled_id``, ``weight``), one for each id at most: how
+    much a document weighs in the sample (positive; null and absent: 1).
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` and
     ``taken`` (words the mix takes, repeats counted: ``size`` times the number of
     copies) and ``copies``, one row per input row.  The same input and ``seed``
@@ -62,12 +63,15 @@ def mix(documents: DataFrame, quality: Column | None = None, id_column: str = "d
 
     Null texts have size 0, a null source is a source.  A source without words
     has target 0.  Rows that repeat an id draw the same key.  Ids may be null.
-    Other columns matter only where ``quality`` uses them.
+    Other columns are not read.
     """
-    rows = stored(documents.select(
-        F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"),
-        F.coalesce(F.lit(1.0) if quality is None else quality.cast("double"), F.lit(1.0)).alias("quality"),
-    ), "sizes")
+    # words are counted where the texts lie, so that no text is shuffled
+    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
+    if quality is not None:
+        rows = rows.join(quality, F.col("doc_id") == F.col("labelled_id"), "left")
+    else:
+        rows = rows.withColumn("weight", F.lit(1.0))
+    rows = stored(rows.select("doc_id", "source", "size", F.coalesce(F.col("weight").cast("double"), F.lit(1.0)).alias("quality")), "sizes")
     sources = stored(source_targets(rows, weights, most_epochs), "targets").withColumnRenamed("source", "of")
     if sources.count() <= BROADCAST_SOURCES:
         sources = F.broadcast(sources)
@@ -89,7 +93,7 @@ def mix(documents: DataFrame, quality: Column | None = None, id_column: str = "d
     )
 
 
-def mixed_documents(documents: DataFrame, quality: Column | None = None, id_column: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(documents: DataFrame, quality: DataFrame | None = None, id_column: str = "doc_id", **options) -> DataFrame:
     """The documents of the mix with all their columns, repeated as often as it takes them.
 
     Rows that repeat an id are each taken as often as the most taken of them.
@@ -100,8 +104,7 @@ def mixed_documents(documents: DataFrame, quality: Column | None = None, id_colu
     return found.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("row.*")
 
 
-def label_quality(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, Column]:
-    """Documents with a sampling weight from their quality label: 2 for good, 0.5 for poor, 1 for none."""
-    known = labels.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max("quality").alias("label_quality"))
-    weight = F.when(F.col("label_quality") == 1, 2.0).when(F.col("label_quality") == 0, 0.5).otherwise(1.0)
-    return documents.join(known, F.col("doc_id") == F.col("labelled_id"), "left"), weight
+def label_weights(labels: DataFrame) -> DataFrame:
+    """Sampling weights from quality labels: 2 for good, 0.5 for poor; the best of several labels counts."""
+    known = labels.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max("quality").alias("quality"))
+    return known.select("labelled_id", F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).alias("weight"))

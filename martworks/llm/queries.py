@@ -43,8 +43,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words the mix takes of every document; quality labels weigh the sample."""
-    documents, quality = mixing.label_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
-    return mixing.mix(documents, quality).drop("copies")
+    weights = mixing.label_weights(_table(spark, folder, "labels"))
+    return mixing.mix(_table(spark, folder, "documents"), weights).drop("copies")
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
