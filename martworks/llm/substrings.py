@@ -145,7 +145,7 @@ def _repeats(suffixes: DataFrame, window: int) -> DataFrame:
         ends = np.append(np.flatnonzero(part[1:] != part[:-1]) + 1, len(part))
         first = 0
         while first < len(part):
-            last = int(ends[min(np.searchsorted(ends, first + 4000), len(ends) - 1)])
+            last = int(ends[min(np.searchsorted(ends, first + 1000), len(ends) - 1)])
             yield table.slice(first, last - first)
             first = last
 
@@ -206,7 +206,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     scanned = stored(_scan(texts, window), "words")
     known = scanned.where("id is not null")
     ranges, suspects = repeated_ranges(texts.where("id is not null"), known, window, group_suffixes)
-    held = ranges.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    held = stored(ranges.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
