@@ -116,7 +116,8 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     joined = joined.union(joined.select("component", "component").distinct()).withColumnRenamed("id", "key")
     own = F.when(F.col("component").isNull(), F.col("check"))
     owned = places.join(joined, "key", "left").select("id", "at", F.struct(F.coalesce("component", "key"), own).alias("owner"))
-    kept = owned.groupBy("owner").agg(F.min(F.struct("id", "at")).alias("kept"))
+    # written, so that the join below has a plain shuffle on both sides and a very common line can be split
+    kept = stored(owned.groupBy("owner").agg(F.min(F.struct("id", "at")).alias("kept")), "kept")
     return owned.join(kept, "owner").where((F.col("id") != F.col("kept.id")) | (F.col("at") != F.col("kept.at"))).groupBy("id").agg(
         F.collect_set("at").alias("gone")
     )
