@@ -51,12 +51,14 @@ def anchors(found: Words, rows: int, window: int, anchor_words: int = ANCHOR_WOR
     a, b = low[:count], low[span - reach : span - reach + count]
     low = np.where(prefixes[b] < prefixes[a], b, a)
     inside = found.row[:count] == found.row[window - 1 : window - 1 + count]
+    # a run goes on over equal anchors at other places, so that one word said over and over is one run
+    anchor = prefixes[low]
     first = inside.copy()
-    first[1:] &= ~inside[:-1] | (low[1:] != low[:-1])
+    first[1:] &= ~inside[:-1] | (anchor[1:] != anchor[:-1])
     start = np.flatnonzero(first)
     last = inside.copy()
-    last[:-1] &= ~inside[1:] | (low[1:] != low[:-1])
-    return prefixes[low[start]], start, np.flatnonzero(last) + 1 - start
+    last[:-1] &= ~inside[1:] | (anchor[1:] != anchor[:-1])
+    return anchor[start], start, np.flatnonzero(last) + 1 - start
 
 
 def deep_nodes(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -81,16 +83,13 @@ def _scan(texts: DataFrame, window: int) -> DataFrame:
             for piece in pieces(batch.column(1)):
                 found, rows = words(piece), piece.rows
                 anchor, start, _ = anchors(found, rows, window)
-                row = found.row[start]
-                order = np.lexsort((anchor, row))
-                fresh = np.append(True, (anchor[order][1:] != anchor[order][:-1]) | (row[order][1:] != row[order][:-1]))[: len(order)]
-                cuts = np.searchsorted(row[order][fresh], np.arange(rows + 1)).astype(np.int32)
+                cuts = np.searchsorted(found.row[start], np.arange(rows + 1)).astype(np.int32)
                 data = piece.data.tobytes()
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(piece.first, rows),
                     pa.array(np.bincount(found.row, minlength=rows).astype(np.int64)),
                     pa.array([_digest(data[a:b].split()) for a, b in zip(piece.offsets, piece.offsets[1:], strict=False)], pa.string()),
-                    pa.ListArray.from_arrays(pa.array(cuts), pa.array(anchor[order][fresh].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(cuts), pa.array(anchor.view(np.int64))),
                 ], ["id", "n_words", "digest", "anchors"])
 
     return texts.mapInArrow(run, "id long, n_words long, digest string, anchors array<long>")
@@ -176,8 +175,8 @@ def repeated_ranges(texts: DataFrame, scanned: DataFrame, window: int, group_suf
     met = scanned.select("id", F.explode("anchors").alias("anchor"))
     groups = met.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high")
     wanted = met.join(groups.select("anchor", "size"), "anchor").groupBy("id").agg(
-        F.collect_list(F.when(F.col("size") <= group_suffixes, F.col("anchor"))).alias("shared"),
-        F.collect_list(F.when(F.col("size") > group_suffixes, F.col("anchor"))).alias("split"),
+        F.collect_set(F.when(F.col("size") <= group_suffixes, F.col("anchor"))).alias("shared"),
+        F.collect_set(F.when(F.col("size") > group_suffixes, F.col("anchor"))).alias("split"),
     )
     suspects = stored(texts.join(wanted, "id"), "suspects")
     small = _repeats(_suffixes(suspects.where("size(shared) > 0"), window, whole=False), window)

@@ -66,6 +66,8 @@ def test_encoding_equals_the_reference_encoder(spark, texts):
 
 @pytest.mark.parametrize("group", [substrings.GROUP_SUFFIXES, 1])
 def test_passages_go_where_a_smaller_id_holds_them(spark, texts, group):
+    # words said over and over, in periods shorter and longer than the window
+    texts = [*texts, "again " * 90, "start " + "again " * 70 + "end", "a b c " * 40, "b c a " * 30, (prose(8, 25) + " ") * 5, (prose(8, 25) + " ") * 3]
     window, low, held = 20, {}, word_lists(texts)
     for n, words in enumerate(held):
         for k in range(len(words) - window + 1):
