@@ -26,6 +26,7 @@ from martworks.plans.marts import (
 )
 from martworks.plans.sales import (
     MART_TABLE,
+    mart_coverage,
     sales_analysis,
     with_categories,
     with_lines,
@@ -35,7 +36,7 @@ from martworks.plans.sales import (
 from martworks.schema import SHOP_TABLES, USERS
 from martworks.session import run_location
 from martworks.sources.materialize import materialize
-from martworks.sources.replicate import replicate_table, replicate_tables, replication_audit
+from martworks.sources.replicate import replicate_table, replicate_tables, replication_audit, replication_drift
 from martworks.sources.stores import CatalogStore, FolderStore, read_query, read_table
 from martworks.streaming import feeds as streams
 
@@ -621,3 +622,13 @@ def restartable_order_load(spark, root):
         streams.read_feed(spark, _feed_path(root, "order_feed")), store, f"{base}/checkpoint"))
     streams.load_landed_orders(_read(spark, root, "shop_users"), store)
     return store.read(spark, loads.log_table("shop_orders"))
+
+
+def mart_coverage_job(spark, root):
+    """Stored order lines and revenue that the mart holds or leaves out, by reason."""
+    return mart_coverage(*[_read(spark, root, t) for t in ("shop_users", "shop_orders", "order_details", "products", "product_categories")])
+
+
+def user_drift(spark, root):
+    """Customers added, removed and changed since the earlier copy of their table."""
+    return replication_drift(_read(spark, root, "shop_users_before"), _read(spark, root, "shop_users"), "user_id")

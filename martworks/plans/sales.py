@@ -101,3 +101,27 @@ SELECT l.product_id, l.order_id, l.quantity, l.price_per_unit, l.user_id, l.orde
        l.order_status, l.full_name, l.email, l.phone, l.loyalty_status, c.category_id, c.product_name, c.category_name
 FROM ({ORDERS_WITH_LINES_SQL}) l JOIN ({PRODUCTS_WITH_CATEGORIES_SQL}) c ON l.product_id = c.product_id
 """
+
+
+def mart_coverage(users: DataFrame, orders: DataFrame, details: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Order lines and revenue inside the mart, and outside it by the first link that is missing."""
+    buyers = users.select("user_id").distinct().withColumn("buyer", F.lit(True))
+    known = orders.join(buyers, "user_id", "left").groupBy("order_id").agg(F.coalesce(F.max("buyer"), F.lit(False)).alias("has_buyer"))
+    named = categories.select("category_id").distinct().withColumn("category", F.lit(True))
+    sold = products.join(named, "category_id", "left").groupBy("product_id").agg(F.coalesce(F.max("category"), F.lit(False)).alias("has_category"))
+    outcome = (F.when(F.col("has_buyer").isNull(), "no_order").when(~F.col("has_buyer"), "no_buyer")
+               .when(F.col("has_category").isNull(), "no_product").when(~F.col("has_category"), "no_category").otherwise("in_mart"))
+    lines = details.select("order_id", "product_id", line_total("quantity", "price_per_unit").alias("total"))
+    return lines.join(known, "order_id", "left").join(sold, "product_id", "left").groupBy(outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("total").cast("decimal(31,2)").alias("revenue"))
+
+
+MART_COVERAGE_SQL = """
+SELECT CASE WHEN NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = d.order_id) THEN 'no_order'
+            WHEN NOT EXISTS (SELECT 1 FROM shop_orders o JOIN shop_users USING (user_id) WHERE o.order_id = d.order_id) THEN 'no_buyer'
+            WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = d.product_id) THEN 'no_product'
+            WHEN NOT EXISTS (SELECT 1 FROM products p JOIN product_categories USING (category_id) WHERE p.product_id = d.product_id) THEN 'no_category'
+            ELSE 'in_mart' END AS outcome,
+       COUNT(*) AS lines, CAST(SUM(quantity * price_per_unit) AS DECIMAL(31,2)) AS revenue
+FROM order_details d GROUP BY 1
+"""

@@ -97,3 +97,19 @@ def replication_audit(spark: SparkSession, pairs: list[tuple[str, Store, str, St
     for a in audits[1:]:
         out = out.unionByName(a)
     return out
+
+
+def replication_drift(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows added, removed and changed between two copies of a table, by ``key``.
+
+    ``changed_columns`` names the differing columns in table order.  Null equals
+    null only; text is compared exactly.  Unchanged rows are left out.
+    """
+    others = [c for c in after.columns if c != key]
+    old = before.select(key, F.struct(*[F.col(f"`{c}`") for c in others]).alias("old"))
+    new = after.select(key, F.struct(*[F.col(f"`{c}`") for c in others]).alias("new"))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    differing = F.array(*[F.when(both & ~F.col("old").getField(c).eqNullSafe(F.col("new").getField(c)), F.lit(c)) for c in others])
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return old.join(new, key, "full").select(key, change.alias("change"), F.array_compact(differing).alias("changed_columns")).where(
+        "change != 'changed' OR size(changed_columns) > 0")
