@@ -55,13 +55,13 @@ def category_rollup_revenue(mart: DataFrame, products: DataFrame, categories: Da
     """Own revenue and revenue including every descendant category, for every category.
 
     Mart rows belong to their product's category.  Revenue is first reduced to
-    one row per category; each category then adds its total to itself and to
+    one row per product, then to one per category; each category then adds its total to itself and to
     every existing ancestor its chain reaches (broken chains stop where they
     break), so the work is one row per (category, ancestor), not per line.
     """
-    own = (mart.select("product_id", "total_price_per_product")
-           .join(products.select("product_id", "category_id"), "product_id")
-           .groupBy("category_id").agg(F.sum("total_price_per_product").alias("_own")))
+    sold = mart.groupBy("product_id").agg(F.sum("total_price_per_product").alias("_sold"))
+    own = (sold.join(products.select("product_id", "category_id"), "product_id")
+           .groupBy("category_id").agg(F.sum("_sold").cast("decimal(31,2)").alias("_own")))
     walked = _walk(categories).select(F.col("node_id").alias("category_id"), "visited")
     spread = (walked.join(own, "category_id")
               .select(F.explode("visited").alias("ancestor"), "_own")

@@ -35,6 +35,8 @@ RULES = ("domain", "generated", "length", "not_null", "reference", "type", "uniq
 
 ORDER_COLUMNS = ["order_id", "user_id", "order_date", "total_amount", "status", "delivery_date"]
 DETAIL_COLUMNS = ["order_detail_id", "order_id", "product_id", "quantity", "price_per_unit", "total_price"]
+# Keys per range in which a load log and its table are compared.
+KEY_RANGE = 1_000_000
 USER_COLUMNS = ["user_id", "first_name", "last_name", "email", "phone", "registration_date", "loyalty_status"]
 
 
@@ -153,7 +155,9 @@ def check_user_rows(feed: DataFrame, users: DataFrame) -> DataFrame:
     values = _unique_values(feed, ["batch_id"])
     in_batch = (values.groupBy("batch_id", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") > 1).select("batch_id", "column_name", "value"))
-    stored = _unique_values(users, []).select("column_name", "value").distinct()
+    # the stored values are reduced to those of the feed before anything is shuffled
+    offered = values.select("column_name", "value").distinct()
+    stored = _unique_values(users, []).join(offered, ["column_name", "value"], "left_semi")
     clash = (values.join(stored, ["column_name", "value"], "left_semi").select("batch_id", "column_name", "value")
              .unionByName(in_batch))
     # Flag rows whose own value clashes (the batch decision is the same either way).
@@ -273,9 +277,27 @@ def append_batches(spark, store, table: str, key: str, columns: list[str], decid
     return store.read(spark, log)
 
 
+def missing_rows(logged: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows of ``logged`` whose ``key`` is absent from ``stored``.
+
+    Both sides are first summed up per range of keys.  Only ranges whose counts
+    or checksums differ are compared row by row, so the cost of a load follows
+    what it appends and not what the table holds.
+    """
+    def ranged(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_range", F.floor(F.col(key) / KEY_RANGE))
+
+    def sums(rows: DataFrame) -> DataFrame:
+        return ranged(rows.select(key)).groupBy("_range").agg(
+            F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64(F.col(key).cast("long"))).alias("_keys"))
+
+    unequal = sums(logged).join(sums(stored), ["_range", "_n", "_keys"], "left_anti").select("_range")
+    held = ranged(stored.select(key)).join(unequal, "_range", "left_semi").select(key)
+    return ranged(logged).join(unequal, "_range", "left_semi").drop("_range").join(held, key, "left_anti")
+
+
 def _repair(spark, store, table: str, key: str, columns: list[str]) -> None:
-    logged = store.read(spark, log_table(table))
-    missing = logged.join(store.read(spark, table).select(key), key, "left_anti").select(*columns)
+    missing = missing_rows(store.read(spark, log_table(table)), store.read(spark, table), key).select(*columns)
     store.write(missing.checkpoint(), table, mode="append")
 
 

@@ -162,7 +162,10 @@ def refresh_incremental_mart(spark: SparkSession, store: CatalogStore, table: st
     if line_to > line_hwm or order_to > order_hwm:
         fresh = details.filter((F.col("order_detail_id") > line_hwm) | (F.col("order_id") > order_hwm))
         t = {name: store.read(spark, name) for name in SHOP_TABLES}
-        delta = sales_analysis(t["shop_users"], t["shop_orders"], fresh, t["products"], t["product_categories"])
+        # only the orders of these lines, and only their buyers, are joined
+        bought = t["shop_orders"].join(fresh.select("order_id").distinct(), "order_id", "left_semi")
+        buyers = t["shop_users"].join(bought.select("user_id").distinct(), "user_id", "left_semi")
+        delta = sales_analysis(buyers, bought, fresh, t["products"], t["product_categories"])
         name = f"{table}{DELTA_PREFIX}{max(line_to, line_hwm)}_{max(order_to, order_hwm)}"
         materialize(delta, store, name)
     _publish_view(spark, store, table)

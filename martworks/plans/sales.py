@@ -29,12 +29,21 @@ MART_COLUMNS = (
 )
 
 
+def order_columns(orders: DataFrame) -> DataFrame:
+    """Each order's columns under their mart names."""
+    return orders.select("order_id", "user_id", "order_date", F.col("total_amount").alias("order_total"),
+                         F.col("status").alias("order_status"))
+
+
+def buyer_columns(users: DataFrame) -> DataFrame:
+    """Each user's columns under their mart names."""
+    return users.select("user_id", full_name("first_name", "last_name").alias("full_name"),
+                        "email", "phone", "loyalty_status")
+
+
 def with_users(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Each order with its buyer's columns; orders without a matching user drop out."""
-    buyers = users.select("user_id", full_name("first_name", "last_name").alias("full_name"),
-                          "email", "phone", "loyalty_status")
-    return orders.select("order_id", "user_id", "order_date", F.col("total_amount").alias("order_total"),
-                         F.col("status").alias("order_status")).join(buyers, "user_id", "inner")
+    return order_columns(orders).join(buyer_columns(users), "user_id", "inner")
 
 
 def with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martworks.functions.convert import parse_int, parse_money, parse_timestamp
 from martworks.plans.feeds import FEED_ID
 from martworks.plans.loads import load_order_batches
-from martworks.plans.sales import project_sales, with_categories, with_users
+from martworks.plans.sales import buyer_columns, order_columns, project_sales, with_categories
 from martworks.sources.materialize import materialize
 
 def stream_source(path: str) -> str:
@@ -123,15 +123,15 @@ def enrich_details(lines: DataFrame, users: DataFrame, orders: DataFrame, produc
 
     Lines whose quantity or unit price is NULL or does not convert are left
     out; joins are inner, so a missing or NULL partner drops the line.  The
-    stored side is a static DataFrame, so each micro-batch joins against it.
+    stored side is a static DataFrame, so each micro-batch joins against it.  Lines
+    meet their orders first, so that only those orders are joined to users.
     """
     typed = lines.select(
         *FEED_ID, "order_id", "product_id",
         parse_int("quantity").alias("quantity"), parse_money("price_per_unit").alias("price_per_unit"),
     ).filter(F.col("quantity").isNotNull() & F.col("price_per_unit").isNotNull())
-    buyers = with_users(orders, users)
     catalog = with_categories(products, categories)
-    joined = typed.join(buyers, "order_id").join(catalog, "product_id")
+    joined = typed.join(order_columns(orders), "order_id").join(buyer_columns(users), "user_id").join(catalog, "product_id")
     return project_sales(joined, extra=tuple(FEED_ID))
 
 

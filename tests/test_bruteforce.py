@@ -15,6 +15,7 @@ import sequential_loads as seq
 from pyspark.sql import functions as F
 
 from martworks import jobs
+from martworks.plans import feeds
 from martworks.plans import orders as order_plans
 
 
@@ -277,3 +278,17 @@ def test_collated_groups_follow_unicode_folding(spark, data_root):
         g[1] += r.quantity * r.price_per_unit
     got = {r.category_name: r.total_revenue for r in jobs.revenue_by_category_collated(spark, path).collect()}
     assert got == {name: total for name, total in groups.values()}
+
+
+def test_arrival_lags_per_day_equal_exact_quantiles(spark):
+    # made-up arrivals: 40 lags on one day, one on the next, a repeated row and an order date that does not convert
+    day = dt.datetime(2024, 5, 1, 12)
+    lags = [7 * n * n % 997 for n in range(40)]
+    data = [(1, n, day, str(day - dt.timedelta(seconds=x))) for n, x in enumerate(lags)]
+    data += [data[0], (2, 0, day + dt.timedelta(days=1), str(day)), (2, 1, day, "soon"), (2, 2, day, None)]
+    feed = spark.createDataFrame(data, "batch_id bigint, row_no int, received_at timestamp_ntz, order_date string")
+    got = {r.day: (r.rows, r.lag_p50_s, r.lag_p95_s) for r in feeds.feed_lag_quantiles(feed).collect()}
+    assert got == {
+        day.date(): (40, _exact_quantile(lags, 0.5), _exact_quantile(lags, 0.95)),
+        day.date() + dt.timedelta(days=1): (1, 86400, 86400),
+    }

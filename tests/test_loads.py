@@ -7,6 +7,7 @@ import datetime as dt
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import sequential_loads as seq
 from martworks import jobs
@@ -107,3 +108,14 @@ def test_rerun_appends_nothing_twice(spark, data_root):
     again = loads.load_order_batches(feed, users, store).count()
     assert first == again
     assert store.read(spark, "shop_orders").count() == before + first
+
+
+def test_rows_missing_from_a_table_are_found_in_any_key_range(spark, monkeypatch):
+    monkeypatch.setattr(loads, "KEY_RANGE", 10)
+    logged = spark.range(25, 60).selectExpr("cast(id as int) as order_id", "'new' as status")
+    for gone in ([], [25], [31, 38, 59], list(range(25, 60))):
+        stored = spark.range(1, 60).where(~F.col("id").isin(gone)).selectExpr("cast(id as int) as order_id")
+        assert sorted(r.order_id for r in loads.missing_rows(logged, stored, "order_id").collect()) == gone
+    # a repeated stored key does not hide a missing one
+    stored = spark.createDataFrame([(n,) for n in [*range(25, 59), 58]], "order_id int")
+    assert [r.order_id for r in loads.missing_rows(logged, stored, "order_id").collect()] == [59]
