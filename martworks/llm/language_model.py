@@ -5,128 +5,159 @@ vocabulary.  A document's score is the mean over its words of the loss under the
 target model less the loss under the background model: the lower, the more the
 text reads like the target.
 
-Counts are taken over both corpora as a whole.  A word enters the vocabulary,
-and a pair of words the models, from a set share of all tokens and two occurrences on; at most the
-reciprocal of that share can reach it, which bounds the models however large the
-corpora are.  Rarer words count as one unknown word; rarer pairs are estimated
-from the word alone.
+Counts are taken over both corpora as a whole, and every word and pair of words
+that either corpus holds twice has its own estimate, so the models grow with the
+corpora.  What occurs once is known from one text only: such words count as one
+unknown word, and such pairs are estimated from the word alone.
+
+The models are one table of keys.  A text starts with the loss of as many unknown
+words as it has words; the entry of a word corrects this to the word's loss, the
+entry of a pair corrects the word's loss to the pair's.  Entries of the most
+common keys are applied while the text is read, all others by a join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.llm.storage import stored
 from martworks.llm.text import Piece, pieces, words
 
-WORD_SHARE = 2e-5
-PAIR_SHARE = 1e-6
+LEAST_COUNT = 2
 PAIR_WEIGHT = 0.7
+# Keys from this share of the background on are applied without a join; at most twice its reciprocal can reach it.
+COMMON_SHARE = 1e-6
+# Stands before the first word of a text.
+START = 0x51A7
 
 
-class Models(NamedTuple):
-    """Losses under (target, background) of words, and of pairs of words."""
+def _tokens(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word, the one before it in its row, and the row."""
+    found = words(piece)
+    word = found.hashes.view(np.int64)
+    before = np.full(len(word), START)
+    same = found.row[1:] == found.row[:-1]
+    before[1:][same] = word[:-1][same]
+    return before, word, found.row
 
-    vocabulary: np.ndarray
-    pairs: np.ndarray
-    word_loss: np.ndarray
-    pair_loss: np.ndarray
 
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    turned = before.view(np.uint64)
+    return ((turned << np.uint64(1)) | (turned >> np.uint64(63))).view(np.int64) ^ word
 
-def _tokens(piece: Piece, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers (0: unknown), keys of each word with the one before it, and rows."""
-    found = words(piece)
-    keys = found.hashes.view(np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, keys), max(len(vocabulary) - 1, 0))
-    number = np.where(vocabulary[at] == keys, at + 1, 0) if len(vocabulary) else np.zeros(len(keys), np.int64)
-    before = np.full(len(keys), len(vocabulary) + 1)
-    same = found.row[1:] == found.row[:-1]
-    before[1:][same] = number[:-1][same]
-    return number, before * (len(vocabulary) + 2) + number, found.row
+
+def _pair_key(before: Column, word: Column) -> Column:
+    """The same as :func:`_pair_keys`."""
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(word)
 
 
-def _counted(corpora: DataFrame, vocabulary: np.ndarray | None) -> DataFrame:
-    """Counts per key in the target and the background: of words, or of pairs given a vocabulary."""
+def _counted(corpora: DataFrame, paired: bool) -> DataFrame:
+    """Occurrences in the target and the background of pairs, or of words and (as ``START``) of texts with words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             target = batch["target"].to_numpy(zero_copy_only=False)
             for piece in pieces(batch["text"]):
-                if vocabulary is None:
-                    found = words(piece)
-                    keys, row = found.hashes.view(np.int64), found.row
-                else:
-                    _, keys, row = _tokens(piece, vocabulary)
+                before, word, row = _tokens(piece)
+                if not paired:
+                    opening = row[before == START]
+                    word, row = np.concatenate([word, np.full(len(opening), START)]), np.concatenate([row, opening])
+                    before = np.zeros(len(word), np.int64)
                 here = target[piece.first + row]
-                key, place = np.unique(keys, return_inverse=True)
-                sums = [np.bincount(place[x], minlength=len(key)) for x in (here, ~here)]
-                yield pa.RecordBatch.from_arrays([pa.array(key), *map(pa.array, sums)], ["key", "in_target", "in_background"])
+                _, first, place = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
+                sums = [np.bincount(place[x], minlength=len(first)) for x in (here, ~here)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], word[first], *sums)], ["before", "word", "in_target", "in_background"])
 
-    found = corpora.mapInArrow(run, "key long, in_target long, in_background long")
-    return stored(found.groupBy("key").agg(F.sum("in_target").alias("in_target"), F.sum("in_background").alias("in_background")), "counts")
+    found = corpora.mapInArrow(run, "before long, word long, in_target long, in_background long")
+    keys = ["before", "word"] if paired else ["word"]
+    return found.groupBy(*keys).agg(F.sum("in_target").alias("in_target"), F.sum("in_background").alias("in_background"))
 
 
-def _frequent(counts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys with at least ``share`` of either corpus, in order, their counts, and both totals."""
-    totals = counts.agg(F.sum("in_target"), F.sum("in_background")).first()
-    totals = np.array([float(x or 0) for x in totals])
-    least = np.maximum(totals * share, 2)
-    held = counts.where((F.col("in_target") >= float(least[0])) | (F.col("in_background") >= float(least[1]))).toArrow()
-    order = np.argsort(held["key"].to_numpy())
-    table = np.stack([held[c].to_numpy()[order] for c in ("in_target", "in_background")]).astype(np.float64)
-    return held["key"].to_numpy()[order], table, totals
+def train(target: DataFrame, background: DataFrame, text_column: str = "text", least_count: int = LEAST_COUNT) -> tuple[DataFrame, list[float], float]:
+    """Matched models of two corpora, from counts over all their texts.
 
-
-def train(target: DataFrame, background: DataFrame, text_column: str = "text", word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> Models:
-    """Matched models of two corpora, from counts over all their texts."""
+    Returns the entries (``key``, ``target``, ``background``, and ``count`` in the
+    background), the losses of an unknown word under both models, and the number
+    of words of the background.
+    """
     text = F.col(text_column).cast("string").alias("text")
     corpora = target.select(text, F.lit(True).alias("target")).union(background.select(text, F.lit(False).alias("target")))
-    vocabulary, counts, totals = _frequent(_counted(corpora, None), word_share)
-    counts = np.concatenate([np.maximum(totals - counts.sum(1), 0)[:, None], counts], axis=1)
-    single = (counts + 0.5) / (totals + 0.5 * counts.shape[1])[:, None]
-    pairs, together, _ = _frequent(_counted(corpora, vocabulary), pair_share)
-    before, word = np.divmod(pairs, len(vocabulary) + 2)
-    history = np.concatenate([counts, np.full((2, 1), np.nan)], axis=1)
-    starts = np.array([together[k, before == len(vocabulary) + 1].sum() for k in (0, 1)])
-    history[:, -1] = starts
-    seen = together / np.maximum(history[:, before], 1)
-    return Models(vocabulary, pairs, -np.log((1 - PAIR_WEIGHT) * single), -np.log(PAIR_WEIGHT * np.minimum(seen, 1) + (1 - PAIR_WEIGHT) * single[:, word]))
-
-
-def losses(piece: Piece, models: Models) -> tuple[np.ndarray, np.ndarray]:
-    """Number of words of each row, and the sums of their losses under both models."""
-    number, keys, row = _tokens(piece, models.vocabulary)
-    loss = models.word_loss[:, number]
-    if len(models.pairs):
-        at = np.minimum(np.searchsorted(models.pairs, keys), len(models.pairs) - 1)
-        known = models.pairs[at] == keys
-        loss[:, known] = models.pair_loss[:, at[known]]
-    return np.bincount(row, minlength=piece.rows), np.stack([np.bincount(row, weights=x, minlength=piece.rows) for x in loss])
-
-
-def domain_scores(documents: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text", **shares: float) -> DataFrame:
+    sides = ("target", "background")
+    often = (F.col("in_target") >= least_count) | (F.col("in_background") >= least_count)
+    single = stored(_counted(corpora, False), "words")
+    pairs = stored(_counted(corpora, True).where(often), "pairs")
+    own = single.where(F.col("word") != START)
+    known = own.where(often)
+    sums = own.agg(F.count(F.when(often, 1)).alias("size"), *[F.sum(f"in_{s}").alias(s) for s in sides], *[F.sum(F.when(~often, F.col(f"in_{s}"))).alias(f"rare_{s}") for s in sides]).first()
+    total = {s: (sums[s] or 0) + 0.5 * (sums["size"] + 1) for s in sides}
+    rare = {s: (sums[f"rare_{s}"] or 0) + 0.5 for s in sides}
+
+    word_entries = known.select(F.col("word").alias("key"), *[(math.log(rare[s]) - F.log(F.col(f"in_{s}") + 0.5)).alias(s) for s in sides], F.col("in_background").alias("count"))
+    # a pair seen often enough has words seen often enough, so both joins keep every pair
+    held = pairs.join(known.select("word", *[F.col(f"in_{s}").alias(f"word_{s}") for s in sides]), "word").join(
+        single.select(F.col("word").alias("before"), *[F.col(f"in_{s}").alias(f"before_{s}") for s in sides]), "before"
+    )
+
+    def correction(side: str) -> Column:
+        seen = F.col(f"in_{side}") / F.greatest(F.col(f"before_{side}"), F.lit(1))
+        alone = (F.col(f"word_{side}") + 0.5) / total[side]
+        return -F.log1p(PAIR_WEIGHT * seen / ((1 - PAIR_WEIGHT) * alone))
+
+    pair_entries = held.select(_pair_key(F.col("before"), F.col("word")).alias("key"), *[correction(s).alias(s) for s in sides], F.col("in_background").alias("count"))
+    unknown = [-math.log((1 - PAIR_WEIGHT) * rare[s] / total[s]) for s in sides]
+    return stored(word_entries.union(pair_entries), "entries"), unknown, float(sums["background"] or 0)
+
+
+def domain_scores(documents: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_count: int = LEAST_COUNT, common_share: float = COMMON_SHARE) -> DataFrame:
     """Cross-entropy difference of every document, with ``documents`` as the background.
 
     Returns ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` (nats
     per word) and ``score`` (their difference), one row per input row.  Null and
     empty texts have no words and null losses.  An empty target leaves a model
     that knows no word.  Ids may be null or repeat; other columns are not read.
+    ``common_share`` moves work between reading and joining, not the result.
     """
-    models = documents.sparkSession.sparkContext.broadcast(tuple(train(target, documents, text_column, **shares)))
-    texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    entries, unknown, total = train(target, documents, text_column, least_count)
+    is_common = F.col("count") >= max(1.0, total * common_share)
+    common = entries.where(is_common).select("key", "target", "background").toArrow()
+    order = np.argsort(common["key"].to_numpy())
+    held = documents.sparkSession.sparkContext.broadcast([common[c].to_numpy()[order] for c in ("key", "target", "background")])
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Models(*models.value)
+        common_keys, *corrections = held.value
         for batch in batches:
-            for piece in pieces(batch.column(1)):
-                n, sums = losses(piece, known)
-                mean = sums / np.maximum(n, 1)
-                values = [pa.array(x, mask=n == 0) for x in (*mean, mean[0] - mean[1])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first, piece.rows), pa.array(n.astype(np.int64)), *values], ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
-
-    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_tokens long, target_loss double, background_loss double, score double")
+            for piece in pieces(batch["text"]):
+                before, word, row = _tokens(piece)
+                n = np.bincount(row, minlength=piece.rows)
+                keys, row = np.concatenate([word, _pair_keys(before, word)]), np.concatenate([row, row])
+                at = np.minimum(np.searchsorted(common_keys, keys), max(len(common_keys) - 1, 0))
+                found = common_keys[at] == keys if len(common_keys) else np.zeros(len(keys), bool)
+                sums = [n * u + np.bincount(row[found], weights=c[at[found]], minlength=piece.rows) for u, c in zip(unknown, corrections, strict=True)]
+                keys, row = keys[~found], row[~found]
+                order = np.lexsort((keys, row))
+                keys, row = keys[order], row[order]
+                new = np.ones(len(keys), bool)
+                new[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])
+                first = np.flatnonzero(new)
+                offsets = pa.array(np.searchsorted(row[first], np.arange(piece.rows + 1)).astype(np.int32))
+                times = np.diff(np.append(first, len(keys))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    batch["row"].slice(piece.first, piece.rows), batch["doc_id"].slice(piece.first, piece.rows), pa.array(n.astype(np.int64)), *map(pa.array, sums),
+                    pa.ListArray.from_arrays(offsets, pa.array(keys[first])), pa.ListArray.from_arrays(offsets, pa.array(times)),
+                ], ["row", "doc_id", "n_tokens", "target", "background", "keys", "times"])
+
+    read = stored(texts.mapInArrow(run, f"row long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_tokens long, target double, background double, keys array<long>, times array<int>"), "read")
+    left = read.select("row", F.explode(F.arrays_zip("keys", "times")).alias("one")).select("row", "one.keys", "one.times")
+    joined = left.join(entries.where(~is_common), F.col("keys") == F.col("key")).groupBy("row").agg(
+        F.sum(F.col("times") * F.col("target")).alias("more_target"), F.sum(F.col("times") * F.col("background")).alias("more_background")
+    )
+    mean = [F.when(F.col("n_tokens") > 0, (F.col(s) + F.coalesce(f"more_{s}", F.lit(0.0))) / F.col("n_tokens")) for s in ("target", "background")]
+    return read.drop("keys", "times").join(joined, "row", "left").select(
+        "doc_id", "n_tokens", mean[0].alias("target_loss"), mean[1].alias("background_loss"), (mean[0] - mean[1]).alias("score")
+    )

@@ -165,6 +165,35 @@ def test_domain_scores_prefer_the_target(spark):
     assert language_model.domain_scores(documents, target.limit(0)).count() == 82
 
 
+@pytest.mark.parametrize("common_share", [language_model.COMMON_SHARE, 0.02, 2.0])
+def test_domain_scores_equal_plain_counts(spark, common_share):
+    held, aim = [prose(n, 30 + n) for n in range(25)] + ["once", None], [prose(n, 50) for n in range(100, 110)]
+    sides = [word_lists(aim), word_lists(held)]
+    single = [collections.Counter(w for x in side for w in x) for side in sides]
+    pairs = [collections.Counter(p for x in side for p in zip([None, *x], x, strict=False)) for side in sides]
+    known = {w for c in single for w, n in c.items() if n >= 2}
+    often = {p for c in pairs for p, n in c.items() if n >= 2}
+
+    def loss(k, before, word):
+        n = single[k][word] if word in known else sum(m for w, m in single[k].items() if w not in known)
+        alone = (n + 0.5) / (single[k].total() + 0.5 * (len(known) + 1))
+        history = single[k][before] if before else sum(bool(x) for x in sides[k])
+        return -np.log(0.3 * alone + (0.7 * pairs[k][before, word] / max(history, 1) if (before, word) in often else 0))
+
+    got = {r.doc_id: r for r in language_model.domain_scores(rows(spark, held), rows(spark, aim), common_share=common_share).collect()}
+    assert len(got) == len(held)
+    for n, x in enumerate(sides[1][:-1]):
+        want = [np.mean([loss(k, *p) for p in zip([None, *x], x, strict=False)]) for k in (0, 1)]
+        assert (got[n].target_loss, got[n].background_loss) == pytest.approx(want) and got[n].n_tokens == len(x)
+
+
+def test_rare_words_keep_their_estimate_in_a_large_corpus(spark):
+    filler = ["wave " * 50_000] * 6
+    documents, target = rows(spark, ["anchor", "plough", "plough", "plough", *filler]), rows(spark, ["anchor"] * 3 + filler)
+    got = {r.doc_id: r.score for r in language_model.domain_scores(documents, target).collect()}
+    assert got[0] < 0 < got[1]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     texts = [prose(n, 5 + n % 40) for n in range(600)] + [None, ""]
     documents = rows(spark, texts)
