@@ -4,8 +4,10 @@ Each distinct line gets MinHash values of its character shingles, computed as
 aggregates over exploded shingles.  Bands of these values propose cells of lines
 that may be alike.  Lines of a cell are compared with the cell's most frequent
 line and within small blocks, by the exact Jaccard coefficient of their shingle
-sets; the links found are joined into components, each of which keeps its first
-line in the order of documents.
+sets.  Where this leaves a cell in several components, its lines are compared
+across components wherever they share one of their rarest shingles, as all lines
+that are alike do.  The links found are joined into components, each of which
+keeps its first line in the order of documents.
 """
 
 from __future__ import annotations
@@ -83,6 +85,48 @@ def _pairs(cells: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _with_roots(joined: DataFrame) -> DataFrame:
+    """Components with a row for the id that names each."""
+    return joined.union(joined.select("component", "component").distinct())
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (``a``, ``b``) whose lines have a Jaccard coefficient of at least ``threshold``."""
+    compared = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a").join(
+        texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"
+    )
+    shorter, longer = F.least(F.length("left"), F.length("right")), F.greatest(F.length("left"), F.length("right"))
+    sets = compared.where((longer < 4 * SHINGLE) | (shorter >= longer * threshold * 0.5)).select(
+        "a", "b", _shingle_set(F.col("left")).alias("left"), _shingle_set(F.col("right")).alias("right")
+    )
+    common = F.size(F.array_intersect("left", "right"))
+    return sets.where(common >= threshold * (F.size("left") + F.size("right") - common) - 1e-9).select("a", "b")
+
+
+def _pairs_across(cells: DataFrame, joined: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of lines in different components that can still be alike, among lines of cells that hold several components.
+
+    With shingles in one order, rarest first, two sets with a coefficient of
+    ``threshold`` share one among the first ``n - threshold * n + 1`` of each; at
+    the first they share, what remains of both must suffice for the coefficient.
+    """
+    members = cells.where(F.col("size") > BLOCK).join(joined, "id", "left").select("id", "cell", F.coalesce("component", "id").alias("component"))
+    divided = members.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    still = members.join(divided.select("cell"), "cell").select(F.col("id").alias("key"), "component").distinct()
+    held = stored(still.join(texts, "key").select("key", "component", F.explode(_shingle_set(F.col("line"))).alias("hash")), "shingles")
+    # a shingle of one line only joins nothing, but takes its place in the order
+    ranked = held.join(held.groupBy("hash").agg(F.count(F.lit(1)).alias("lines")), "hash").groupBy("key", "component").agg(
+        F.sort_array(F.collect_list(F.struct("lines", "hash"))).alias("ranked")
+    )
+    n = F.size("ranked")
+    first = ranked.select("key", "component", n.alias("n"), F.posexplode(F.slice("ranked", F.lit(1), n - F.ceil(n * threshold - 1e-9).cast("int") + 1)).alias("at", "one"))
+    first = stored(first.where("one.lines > 1").select("key", "component", "n", "at", "one.hash"), "rarest")
+    other = first.select("hash", *[F.col(c).alias(f"other_{c}") for c in ("key", "component", "n", "at")])
+    most = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
+    met = first.join(other, "hash").where((F.col("key") < F.col("other_key")) & (F.col("component") != F.col("other_component")))
+    return met.where(most * (1 + threshold) >= threshold * (F.col("n") + F.col("other_n")) - 1e-6).select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
+
+
 def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Positions of the lines to drop, as rows (``id``, ``gone``), from rows (``id``, ``text``).
 
@@ -103,17 +147,9 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     wanted = firsts.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("key", F.col("first.at").alias("at"))).alias("wanted"))
     texts = documents.join(wanted, "id").select(F.split("text", "\n").alias("split"), F.explode("wanted").alias("one"))
     texts = stored(texts.select("one.key", F.trim(F.col("split")[F.col("one.at")], F.lit(OUTER)).alias("line")), "texts")
-    compared = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a").join(
-        texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"
-    )
-    shorter, longer = F.least(F.length("left"), F.length("right")), F.greatest(F.length("left"), F.length("right"))
-    sets = compared.where((longer < 4 * SHINGLE) | (shorter >= longer * threshold * 0.5)).select(
-        "a", "b", _shingle_set(F.col("left")).alias("left"), _shingle_set(F.col("right")).alias("right")
-    )
-    common = F.size(F.array_intersect("left", "right"))
-    alike = sets.where(common >= threshold * (F.size("left") + F.size("right") - common) - 1e-9)
-    joined = components(alike.select("a", "b"))
-    joined = joined.union(joined.select("component", "component").distinct()).withColumnRenamed("id", "key")
+    alike = stored(_alike(pairs, texts, threshold), "alike")
+    across = stored(_pairs_across(cells, _with_roots(components(alike)), texts, threshold), "across")
+    joined = _with_roots(components(alike.union(_alike(across, texts, threshold)))).withColumnRenamed("id", "key")
     own = F.when(F.col("component").isNull(), F.col("check"))
     owned = places.join(joined, "key", "left").select("id", "at", F.struct(F.coalesce("component", "key"), own).alias("owner"))
     # written, so that the join below has a plain shuffle on both sides and a very common line can be split

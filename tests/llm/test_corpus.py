@@ -240,6 +240,15 @@ def test_lines_equal_all_pairs(spark):
     assert out == {n: None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone[n]) for n, t in enumerate(held)}
 
 
+def test_alike_lines_of_one_form_are_found(spark):
+    # made-up lines: one form filled in 300 ways, each in two spellings
+    form, rng = "The shop confirms that the order has been sent to the address below and thanks you, {} and good bye until the next time", random.Random(6)
+    fills = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(24)) for _ in range(300)]
+    held = [form.format(x) for x in fills] + [form.format(x) + "!?" for x in fills]
+    got = {r.doc_id: r.n_removed for r in lines.line_report(rows(spark, held)).collect()}
+    assert got == {n: int(n >= 300) for n in range(600)}
+
+
 def test_forest_tells_secrets_from_lookalikes(spark):
     # made-up credentials and digests
     digest = lambda n: hashlib.sha1(str(n).encode()).hexdigest()
