@@ -19,7 +19,7 @@ from martworks.llm.groups import components, shared_cells
 from martworks.llm.storage import stored
 
 SHINGLE = 8
-MASKS = 9
+VALUES = 9
 # The twelve lines of a 3 x 3 plane: nine values give twelve bands of three, any two of which share one value at most.
 BANDS = [(0, 1, 2), (3, 4, 5), (6, 7, 8), (0, 3, 6), (1, 4, 7), (2, 5, 8), (0, 4, 8), (1, 5, 6), (2, 3, 7), (0, 5, 7), (1, 3, 8), (2, 4, 6)]
 BLOCK = 8
@@ -59,9 +59,7 @@ def _signatures(lines: DataFrame) -> DataFrame:
     """
     units = lines.withColumn("units", _bytes(F.col("line"))).withColumn("place", F.explode(_places(F.col("units"))))
     hashed = units.select("key", "check", "place", _shingle(F.col("units"), F.col("place")).alias("hash"))
-    # the shingle whose hash is nearest to a fixed mask is as random as the smallest one
-    masks = [(0x9E3779B97F4A7C15 * (k + 1)) % (1 << 63) for k in range(MASKS)]
-    least = [F.min(F.col("hash").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(masks)]
+    least = [F.min(F.xxhash64("hash", F.lit(k))).alias(f"m{k}") for k in range(VALUES)]
     found = hashed.groupBy("key", "check").agg(
         F.sum((F.col("place") == 0).cast("long")).alias("copies"), *least
     )

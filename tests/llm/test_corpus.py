@@ -249,6 +249,14 @@ def test_alike_lines_of_one_form_are_found(spark):
     assert got == {n: int(n >= 300) for n in range(600)}
 
 
+def test_short_alike_lines_are_proposed(spark):
+    # made-up pairs of 19 and 22 characters, which share 12 of 15 runs of eight
+    rng = random.Random(7)
+    short = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(19)) for _ in range(2000)]
+    report = lines.line_report(rows(spark, [*short, *(x + "123" for x in short)]))
+    assert report.where("n_removed = 1").count() >= 0.98 * len(short)
+
+
 def test_forest_tells_secrets_from_lookalikes(spark):
     # made-up credentials and digests
     digest = lambda n: hashlib.sha1(str(n).encode()).hexdigest()
