@@ -93,10 +93,7 @@ def _alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     compared = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"
     )
-    shorter, longer = F.least(F.length("left"), F.length("right")), F.greatest(F.length("left"), F.length("right"))
-    sets = compared.where((longer < 4 * SHINGLE) | (shorter >= longer * threshold * 0.5)).select(
-        "a", "b", _shingle_set(F.col("left")).alias("left"), _shingle_set(F.col("right")).alias("right")
-    )
+    sets = compared.select("a", "b", _shingle_set(F.col("left")).alias("left"), _shingle_set(F.col("right")).alias("right"))
     common = F.size(F.array_intersect("left", "right"))
     return sets.where(common >= threshold * (F.size("left") + F.size("right") - common) - 1e-9).select("a", "b")
 

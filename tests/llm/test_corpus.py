@@ -257,6 +257,11 @@ def test_short_alike_lines_are_proposed(spark):
     assert report.where("n_removed = 1").count() >= 0.98 * len(short)
 
 
+def test_lines_that_repeat_a_pattern_are_alike_at_any_length(spark):
+    held = ["-" * 32, "-" * 100, "all is well, " * 10, "all is well, " * 40]
+    assert [r.n_removed for r in lines.line_report(rows(spark, held)).orderBy("doc_id").collect()] == [0, 1, 0, 1]
+
+
 def test_forest_tells_secrets_from_lookalikes(spark):
     # made-up credentials and digests
     digest = lambda n: hashlib.sha1(str(n).encode()).hexdigest()
