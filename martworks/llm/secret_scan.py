@@ -1,7 +1,8 @@
 """Scanning texts for secrets, with a random forest that sorts out false positives.
 
-Every run of sixteen or more characters that keys and passwords are made of is a
-candidate.  What it looks like and what stands around it become features: its
+Every run of sixteen or more characters that keys are made of is a candidate, and
+so is every value of eight or more bytes without white space that a text assigns to
+a name such as "password".  What it looks like and what stands around it become features: its
 length, how its characters change between kinds, how much of it words of the
 corpus cover, the path of its document, and the words before it.  The forest
 learns from labelled findings, such as those of an earlier review.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from martworks.llm.text import pieces
 
 LEAST_LENGTH = 16
+LEAST_NAMED = 8
 WORD_SHARE = 1e-4
 MOST_FINDINGS = 20_000
 TREES, DEPTH = 40, 8
@@ -33,6 +35,11 @@ _TOKEN[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012
 # Words that name what follows them as a secret, and words that name it as something else.
 SECRET_WORDS = ("password", "passwd", "pwd", "token", "secret", "key", "apikey", "auth", "credential", "bearer")
 OTHER_WORDS = ("commit", "sha", "checksum", "etag", "md5", "digest", "hash", "uuid", "revision", "id", "version")
+# A secret word, the rest of its name, = or :, and a value in quotes or up to the next white space.
+_NAMED = re.compile(
+    rb"(?:%s)[\w-]{0,32}[\"']?[ \t]{0,8}[=:][ \t]{0,8}(?:\"([^\s\"]{%d,})\"|'([^\s']{%d,})'|([^\s\"']\S{%d,}))"
+    % ("|".join(SECRET_WORDS).encode(), LEAST_NAMED, LEAST_NAMED, LEAST_NAMED - 1), re.IGNORECASE,
+)
 TEST_PATHS = ("test", "example", "sample", "mock", "fixture", "doc")
 
 
@@ -64,6 +71,19 @@ def _features(value: str, before: str, path: str, known: re.Pattern | None) -> l
     ]
 
 
+def _named(data: bytes, offsets: np.ndarray) -> set[tuple[int, int]]:
+    """Where values assigned to secret words start and end; closing marks after a run of key characters are left out."""
+    found = set()
+    for first, last in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        for match in _NAMED.finditer(data, first, last):
+            start, end = match.span(match.lastindex)
+            bare = data[start:end].rstrip(b".,;:!?)]}")
+            if len(bare) >= LEAST_LENGTH and _TOKEN[np.frombuffer(bare, np.uint8)].all():
+                end = start + len(bare)
+            found.add((start, end))
+    return found
+
+
 def candidates(texts: DataFrame, words: list[str]) -> DataFrame:
     """Every candidate of rows (``id``, ``path``, ``text``): ``id``, ``start``, ``value``, ``features``.
 
@@ -83,10 +103,11 @@ def candidates(texts: DataFrame, words: list[str]) -> DataFrame:
                 edges[piece.offsets] = True
                 cuts = np.flatnonzero(edges)
                 long = np.flatnonzero((np.diff(cuts) >= LEAST_LENGTH) & inside[cuts[:-1]]) if len(cuts) > 1 else np.zeros(0, np.int64)
-                start, end = cuts[:-1][long], cuts[1:][long]
+                data = piece.data.tobytes()
+                spans = _named(data, piece.offsets) | set(zip(cuts[:-1][long].tolist(), cuts[1:][long].tolist(), strict=True))
+                start, end = np.array(sorted(spans), np.int64).reshape(-1, 2).T
                 row = np.searchsorted(piece.offsets, start, side="right") - 1
                 first = piece.offsets[row]
-                data = piece.data.tobytes()
                 values = [data[a:b].decode() for a, b in zip(start, end, strict=True)]
                 around = [data[max(f, a - CONTEXT_BYTES) : a].decode(errors="ignore") for f, a in zip(first, start, strict=True)]
                 where = [paths[int(piece.first + r)].as_py() or "" for r in row]

@@ -273,6 +273,14 @@ def test_forest_tells_secrets_from_lookalikes(spark):
     assert {r.is_secret for r in secret_scan.scan(documents, findings.limit(0)).collect()} == {True}
 
 
+def test_values_of_secret_words_are_candidates(spark):
+    # made-up passwords
+    held = ["set password=Summer2024! now", 'pwd: "tr$ee.h@use#9"', "password=", "token=short", f"api_key={'a1' * 10}.", "the summer of 2024"]
+    texts = rows(spark, held).selectExpr("doc_id AS id", "source AS path", "text")
+    got = {(r.id, r.start, r.value) for r in secret_scan.candidates(texts, []).collect()}
+    assert got == {(0, 13, "Summer2024!"), (1, 6, "tr$ee.h@use#9"), (4, 8, "a1" * 10)}
+
+
 @pytest.mark.parametrize("run", [
     lambda d: bpe.encode_documents(d, tokenizer_path()), substrings.remove_repeats, jaccard.near_duplicates, lines.line_report, mixing.mix,
 ], ids=["encode", "passages", "similar", "lines", "mix"])
