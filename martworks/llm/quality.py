@@ -22,7 +22,6 @@ from martworks.llm.text import Piece, pieces, sequences, words
 
 PASSAGE_BYTES = 800
 MOST_LABELLED = 6000
-MOST_PASSAGES = 64
 KINDS = 20
 FEATURES = KINDS * KINDS + 3
 HIDDEN = 24
@@ -133,9 +132,8 @@ def held_out(id_column: str | Column) -> Column:
 def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality", most_labelled: int = MOST_LABELLED) -> Model:
     """Train on at most ``most_labelled`` labelled documents outside the held-out third.
 
-    The sample is drawn by a hash of the id; of a long text, about
-    ``MOST_PASSAGES`` passages at even distances are learnt from.  Rows without a label or an id are
-    passed over, as are labels of ids that have no document; of several labels
+    The sample is drawn by a hash of the id; all passages of its texts are
+    learnt from.  Rows without a label or an id are passed over, as are labels of ids that have no document; of several labels
     of one id the smallest counts.
     """
     known = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull() & ~held_out(id_column))
@@ -148,7 +146,7 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
             for piece in pieces(batch["text"]):
                 features, row = passage_features(piece)
                 parts = np.split(features, np.searchsorted(row, np.arange(1, piece.rows)))
-                yield pa.RecordBatch.from_arrays([batch["label"].slice(piece.first, piece.rows), pa.array([p[:: 1 + len(p) // MOST_PASSAGES].tobytes() for p in parts], pa.binary())], ["label", "passages"])
+                yield pa.RecordBatch.from_arrays([batch["label"].slice(piece.first, piece.rows), pa.array([p.tobytes() for p in parts], pa.binary())], ["label", "passages"])
 
     found = texts.join(sample, F.col("id") == F.col("labelled")).select("text", "label").mapInArrow(encode, "label int, passages binary").toArrow()
     bags = [np.frombuffer(x, np.float32).reshape(-1, FEATURES) for x in found["passages"].to_pylist()]

@@ -154,6 +154,12 @@ def test_quality_is_learnt_for_held_out_documents(spark):
     assert quality.good_documents(documents, labels).columns == documents.columns
 
 
+def test_every_passage_of_a_long_text_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(quality, "train", lambda bags, labels: [len(b) for b in bags])
+    labels = spark.createDataFrame([(n, 1) for n in range(6)], "doc_id bigint, quality int")
+    assert set(quality.fit(rows(spark, ["word " * 32_000] * 6), labels)) == {160_000 // quality.PASSAGE_BYTES}
+
+
 def test_domain_scores_prefer_the_target(spark):
     rng = random.Random(8)
     sea, land = (lambda: " ".join(rng.choice(["ship", "wave", "port", "sail"]) for _ in range(40))), (lambda: " ".join(rng.choice(["hill", "road", "farm", "wave"]) for _ in range(40)))
