@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.llm import bpe, jaccard, language_model, lattice, lines, mixing, neighbours, quality, substrings
+from martworks.llm import bpe, exact, jaccard, language_model, lattice, lines, mixing, neighbours, quality, resampling, substrings
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -65,3 +65,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def conversational_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much nearer every document is to the conversations than to the documents as a whole."""
     return language_model.domain_scores(_table(spark, folder, "documents"), _table(spark, folder, "conversations"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stands for each text; of exact copies the one with the largest id stays."""
+    return exact.copies(_table(spark, folder, "documents"), keep="largest")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark texts."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
