@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.plans import categories, customers, feeds, loads, orders, products, quality, reports
+from martworks.plans import accounts, categories, customers, feeds, history, loads, orders, products, quality, reports, stock
 from martworks.plans.initial import initial_load, load_table
 from martworks.plans.marts import (
     build_incremental_mart,
@@ -632,3 +633,45 @@ def mart_coverage_job(spark, root):
 def user_drift(spark, root):
     """Customers added, removed and changed since the earlier copy of their table."""
     return replication_drift(_read(spark, root, "shop_users_before"), _read(spark, root, "shop_users"), "user_id")
+
+
+def sales_cube(spark, root):
+    """Revenue, units, orders and buyers by month, category, loyalty and order status, in every combination."""
+    return reports.sales_cube(mart(spark, root))
+
+
+def allocate_stock(spark, root):
+    """Units of stock promised to each pending order line, and whether its order can ship."""
+    return stock.allocate_stock(*[_read(spark, root, t) for t in ("shop_orders", "order_details", "products")])
+
+
+# When the two copies of the customers in the folder were made.
+CUSTOMER_COPIES = {"shop_users_before": dt.datetime(2024, 12, 18), "shop_users": AS_OF}
+
+
+def customer_history(spark, root):
+    """Record both copies of the customers, one after the other; return every version with its time."""
+    store = CatalogStore.create(spark, "customer_history")
+    for table, copied_at in CUSTOMER_COPIES.items():
+        versions = history.record_copy(_read(spark, root, table), copied_at, store)
+    return versions
+
+
+def buyer_at_order_time(spark, root):
+    """Stored and newly loaded orders with their buyers' details as of the order."""
+    store = _working_copy(spark, root, ["shop_orders"], "order_buyers")
+    loads.load_order_batches(_read(spark, root, "order_feed"), _read(spark, root, "shop_users"), store)
+    return history.buyer_at_order_time(store.read(spark, "shop_orders"), customer_history(spark, root))
+
+
+def merge_customer_accounts(spark, root):
+    """Merge accounts that share an email or phone, move their orders, and return one row per customer."""
+    return accounts.merge_accounts(spark, _working_copy(spark, root, ["shop_users", "shop_orders"], "accounts"))
+
+
+def masked_copy(spark, root, secret: str | None = None):
+    """Copy the shop and its mart without names, emails and phones; return the masked customers.
+
+    Without a ``secret`` a random one is used, which no later copy can match.
+    """
+    return accounts.masked_copy(spark, _source(spark, root), CatalogStore.create(spark, "masked"), secret or secrets.token_hex())

@@ -14,6 +14,7 @@ after the shop tables; the tests compare both.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -385,3 +386,42 @@ JOIN (SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units FROM m
       GROUP BY product_id) r ON p.product_id = r.product_id
 WHERE p.stock_quantity IS NOT NULL AND r.units > 0
 """)
+
+
+# --- cube --------------------------------------------------------------------
+
+CUBE_DIMENSIONS = ("month", "category_name", "loyalty_status", "order_status")
+
+
+def sales_cube(mart: DataFrame) -> DataFrame:
+    """Revenue, units, orders and buyers for every combination of the four dimensions.
+
+    ``grouped_by`` names the dimensions of a row; the others are NULL in it, while a
+    NULL within a combination is a value of its own.  An order counts once in each
+    row even if its lines are in several categories: it is marked on one of its
+    categories, and rows that do not tell categories apart count the marks.  So
+    orders add up, and only buyers have to be told apart in every combination.
+    """
+    dims, one = list(CUBE_DIMENSIONS), F.lit(1)
+    lines = mart.withColumn("month", month_start("order_date")).groupBy(*dims, "order_id", "user_id").agg(
+        F.sum(REVENUE).alias("revenue"), F.sum("quantity").alias("units"))
+    mark = F.row_number().over(Window.partitionBy("order_id").orderBy("category_name")) == 1
+    lines = lines.withColumn("marked", mark.cast("int"))
+    sets = [[*chosen, "user_id"] for n in range(len(dims) + 1) for chosen in combinations(dims, n)]
+    orders = F.when(F.grouping("category_name") == 0, F.count(one)).otherwise(F.sum("marked"))
+    names = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dims])
+    by_buyer = lines.groupingSets(sets, *dims, "user_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), orders.alias("orders"), names.alias("grouped_by"))
+    return by_buyer.groupBy("grouped_by", *dims).agg(
+        F.sum("revenue").cast("decimal(31,2)").alias("revenue"), F.sum("units").alias("units"), F.sum("orders").alias("orders"), F.count(one).alias("buyers"))
+
+
+SALES_CUBE_SQL = _mart_sql("""
+SELECT concat_ws(',', CASE WHEN GROUPING(month) = 0 THEN 'month' END, CASE WHEN GROUPING(category_name) = 0 THEN 'category_name' END,
+                 CASE WHEN GROUPING(loyalty_status) = 0 THEN 'loyalty_status' END,
+                 CASE WHEN GROUPING(order_status) = 0 THEN 'order_status' END) AS grouped_by,
+       month, category_name, loyalty_status, order_status, CAST(SUM(total_price_per_product) AS DECIMAL(31,2)) AS revenue,
+       CAST(SUM(quantity) AS BIGINT) AS units, COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT user_id) AS buyers
+FROM (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM m)
+GROUP BY CUBE (month, category_name, loyalty_status, order_status)
+""")
