@@ -1,8 +1,10 @@
-"""Command line: ``python -m martworks list`` or ``python -m martworks run JOB FOLDER [--out PATH]``.
+"""Command line: ``python -m martworks list``, ``run JOB FOLDER [--out PATH]`` or ``specs SPEC_FOLDER FOLDER DATABASE``.
 
 ``run`` executes one job of :mod:`martworks.jobs` over the shop tables in
 FOLDER and either shows the first rows or writes the whole result as Parquet
-to PATH.  The session comes from ``spark-submit`` or the local defaults.
+to PATH.  ``specs`` makes the copies and then the marts that the spec files in
+SPEC_FOLDER declare, from the tables in FOLDER to the catalog database DATABASE,
+which must exist.  The session comes from ``spark-submit`` or the local defaults.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("folder")
     run.add_argument("--out", help="write the result as Parquet here instead of showing it")
     run.add_argument("--scale", action="store_true", help="apply martworks.session.SCALE_SETTINGS")
+    specs = sub.add_parser("specs", help="make the copies and marts declared by a folder of spec files")
+    specs.add_argument("spec_folder")
+    specs.add_argument("folder", help="shop tables that the copies read")
+    specs.add_argument("database", help="catalog database that copies and marts are written to")
     args = parser.parse_args(argv)
 
     registry = available_jobs()
@@ -46,6 +52,12 @@ def main(argv: list[str] | None = None) -> None:
 
     from martworks.session import with_scale_settings
 
+    if args.command == "specs":
+        spark = SparkSession.builder.appName("martworks-specs").getOrCreate()
+        for name, table in jobs.run_specs(spark, args.spec_folder, args.folder, args.database).items():
+            print(f"{name}: {table.count()} rows")
+        return
+
     builder = SparkSession.builder.appName(f"martworks-{args.job}")
     if args.scale:
         builder = with_scale_settings(builder)

@@ -15,7 +15,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.plans import accounts, categories, customers, feeds, history, loads, orders, products, quality, reports, stock
+from martworks.plans import accounts, categories, checkout, customers, feeds, history, loads, marts, orders, products, quality, reports, retention, sound, stock
 from martworks.plans.initial import initial_load, load_table
 from martworks.plans.marts import (
     build_incremental_mart,
@@ -38,6 +38,7 @@ from martworks.schema import SHOP_TABLES, USERS
 from martworks.session import run_location
 from martworks.sources.materialize import materialize
 from martworks.sources.replicate import replicate_table, replicate_tables, replication_audit, replication_drift
+from martworks.sources.specs import discover
 from martworks.sources.stores import CatalogStore, FolderStore, read_query, read_table
 from martworks.streaming import feeds as streams
 
@@ -46,6 +47,7 @@ AS_OF = dt.datetime(2025, 1, 1)
 TASKS_DIR = os.path.join(os.path.dirname(__file__), "tasks")
 IMPORT_SPECS = os.path.join(TASKS_DIR, "import")
 MART_SPECS = os.path.join(TASKS_DIR, "marts")
+STOCK_SPECS = os.path.join(TASKS_DIR, "stock")
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -675,3 +677,60 @@ def masked_copy(spark, root, secret: str | None = None):
     Without a ``secret`` a random one is used, which no later copy can match.
     """
     return accounts.masked_copy(spark, _source(spark, root), CatalogStore.create(spark, "masked"), secret or secrets.token_hex())
+
+
+def run_specs(spark: SparkSession, spec_folder: str, folder: str, database: str) -> dict[str, DataFrame]:
+    """Make the copies and marts that the specs declare, from the tables in ``folder`` to ``database``.
+
+    Source connections stand for the folder and target connections for the database.
+    """
+    copies, target = [s for s in discover(spec_folder) if s.task_type == "import"], CatalogStore(database)
+    connections = {s.conn_id: FolderStore(folder) for s in copies} | {s.target_conn_id: target for s in copies}
+    return marts.run_specs(spark, spec_folder, connections, target)
+
+
+def category_stock(spark, root):
+    """Products and the value of their stock per category, by the shipped stock specs."""
+    database = CatalogStore.create(spark, "category_stock").database
+    return run_specs(spark, STOCK_SPECS, root, database)["category_stock"]
+
+
+# DuckDB statement of the category_stock mart.
+CATEGORY_STOCK_SQL = """
+SELECT c.category_id, c.name, COUNT(p.product_id) AS products, CAST(SUM(p.price * p.stock_quantity) AS DECIMAL(31,2)) AS stock_value
+FROM product_categories c LEFT JOIN products p ON c.category_id = p.category_id GROUP BY c.category_id, c.name
+"""
+
+
+def load_checkout_batches(spark, root):
+    """Append accepted batches of new orders and their lines to copies of the stored tables."""
+    store = _working_copy(spark, root, ["shop_orders", "order_details"], "checkout_load")
+    return checkout.load_checkout_batches(*[_read(spark, root, t) for t in ("checkout_orders", "checkout_lines", "shop_users", "products")], store)
+
+
+def load_sound_rows(spark, root):
+    """Load the sound rows of the five tables into an empty store; return the refused rows and why."""
+    return sound.load_sound_rows(spark, {t: _read(spark, root, t) for t in SHOP_TABLES}, CatalogStore.create(spark, "sound_rows"))
+
+
+def checkout_join_stream(spark, root):
+    """Stream orders and their lines and put them together; return all pairs."""
+    base = run_location(spark, "checkout_join")
+    orders, lines = (streams.read_feed(spark, _dedup_to_folder(spark, root, feed, f"{base}/{feed}")) for feed in ("checkout_orders", "checkout_lines"))
+    streams.await_query(streams.write_rows(streams.join_checkout(orders, lines), f"{base}/pairs", f"{base}/join_checkpoint"))
+    return spark.read.parquet(f"{base}/pairs")
+
+
+def live_stock_stream(spark, root):
+    """Stream order lines against the stock; return what is left and when it ran out."""
+    rows = _dedup_to_folder(spark, root, "detail_feed", run_location(spark, "live_stock"))
+    return stock.live_stock(stock.sold_units(spark.read.parquet(rows)), _read(spark, root, "products"))
+
+
+# The time of the forecast; the ninety days after it are known.
+FORECAST_AS_OF = dt.datetime(2024, 10, 3)
+
+
+def customer_return_forecast(spark, root):
+    """Chance of each customer to order again within ninety days, and whether they did."""
+    return retention.customer_return_forecast(_read(spark, root, "shop_orders"), _read(spark, root, "shop_users"), FORECAST_AS_OF)

@@ -31,8 +31,8 @@ def distinct_rows(feed: DataFrame) -> DataFrame:
 
 # --- order feed ----------------------------------------------------------------
 
-def conform_orders(feed: DataFrame) -> DataFrame:
-    """Typed order feed columns plus one failure flag per converted column.
+def conform_orders(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed order feed columns plus one failure flag per converted column, then any ``extra`` columns.
 
     Adds ``_bad_order_date``, ``_bad_total_amount``, ``_bad_status`` (longer
     than its declared 20 characters) and ``_bad_delivery_date``.
@@ -47,6 +47,7 @@ def conform_orders(feed: DataFrame) -> DataFrame:
         F.col("order_date").alias("_raw_order_date"),
         F.col("total_amount").alias("_raw_total_amount"),
         F.col("delivery_date").alias("_raw_delivery_date"),
+        *extra,
     )
     return typed.select(
         "batch_id", "row_no", "received_at", "user_id",
@@ -59,6 +60,7 @@ def conform_orders(feed: DataFrame) -> DataFrame:
         too_long("_status", status_len).alias("_bad_status"),
         failed("_raw_delivery_date", F.col("_delivery_date")).alias("_bad_delivery_date"),
         F.col("_raw_total_amount").isNull().alias("_null_total_amount"),
+        *extra,
     )
 
 
@@ -97,17 +99,17 @@ def feed_lag_quantiles(feed: DataFrame, accuracy: int = 100_000) -> DataFrame:
 
 # --- detail feed -----------------------------------------------------------------
 
-def conform_details(feed: DataFrame) -> DataFrame:
-    """Typed detail feed columns, the generated total, and failure flags."""
+def conform_details(feed: DataFrame, order: str = "order_id") -> DataFrame:
+    """Typed detail feed columns, the generated total, and failure flags; ``order`` names the order of a line."""
     typed = feed.select(
-        "batch_id", "row_no", "received_at", "order_id", "product_id",
+        "batch_id", "row_no", "received_at", order, "product_id",
         parse_int("quantity").alias("_quantity"), parse_money("price_per_unit").alias("_price"),
         F.col("quantity").alias("_raw_quantity"), F.col("price_per_unit").alias("_raw_price"),
         F.col("total_price").isNotNull().alias("supplied"),
     )
     total, overflow = generated_total("_quantity", "_price")
     return typed.select(
-        "batch_id", "row_no", "received_at", "order_id", "product_id",
+        "batch_id", "row_no", "received_at", order, "product_id",
         F.col("_quantity").alias("quantity"), F.col("_price").alias("price_per_unit"),
         total.alias("total_price"), overflow.alias("overflow"), "supplied",
         failed("_raw_quantity", F.col("_quantity")).alias("_bad_quantity"),

@@ -44,7 +44,7 @@ def _false() -> Column:
     return F.lit(False)
 
 
-def _rule_flags(**flags: Column) -> list[Column]:
+def rule_flags(**flags: Column) -> list[Column]:
     """One boolean column per rule kind, named ``_r_<kind>``; absent kinds are false."""
     return [F.coalesce(flags.get(k, _false()), _false()).alias(f"_r_{k}") for k in RULES]
 
@@ -64,13 +64,13 @@ def _accepted_rows(checked: DataFrame, decisions: DataFrame) -> DataFrame:
 
 # --- orders --------------------------------------------------------------------
 
-def check_order_rows(feed: DataFrame, users: DataFrame) -> DataFrame:
-    """Typed order feed rows with one flag per rule kind."""
-    typed = has_parent(conform_orders(feed), "user_id", users, "user_id", "_orphan")
+def check_order_rows(feed: DataFrame, users: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed order feed rows, with any ``extra`` columns and one flag per rule kind."""
+    typed = has_parent(conform_orders(feed, extra), "user_id", users, "user_id", "_orphan")
     status = F.col("status")
     return typed.select(
-        *FEED_ID, "received_at", "user_id", "order_date", "total_amount", "status", "delivery_date",
-        *_rule_flags(
+        *FEED_ID, "received_at", "user_id", "order_date", "total_amount", "status", "delivery_date", *extra,
+        *rule_flags(
             type=F.col("_bad_order_date") | F.col("_bad_total_amount") | F.col("_bad_delivery_date"),
             not_null=F.col("_null_total_amount"),
             length=F.col("_bad_status"),
@@ -103,7 +103,7 @@ def check_detail_rows(feed: DataFrame, orders: DataFrame, products: DataFrame) -
     typed = has_parent(typed, "product_id", products, "product_id", "_no_product")
     return typed.select(
         *FEED_ID, "received_at", "order_id", "product_id", "quantity", "price_per_unit", "total_price",
-        *_rule_flags(
+        *rule_flags(
             type=F.col("_bad_quantity") | F.col("_bad_price"),
             not_null=F.col("_null_quantity") | F.col("_null_price"),
             generated=F.col("supplied") | F.col("overflow"),
@@ -168,7 +168,7 @@ def check_user_rows(feed: DataFrame, users: DataFrame) -> DataFrame:
     loyalty = F.col("loyalty_status")
     return flagged.select(
         *FEED_ID, "received_at", "first_name", "last_name", "email", "phone", "loyalty_status",
-        *_rule_flags(
+        *rule_flags(
             not_null=F.col("first_name").isNull() | F.col("last_name").isNull() | F.col("email").isNull(),
             length=long_any,
             domain=loyalty.isNotNull() & ~loyalty.isin(list(LOYALTY_LEVELS)),

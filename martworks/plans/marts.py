@@ -60,6 +60,18 @@ def build_marts(spark: SparkSession, spec_dir: str, store: CatalogStore,
     return built
 
 
+def run_specs(spark: SparkSession, spec_dir: str, connections: dict[str, Store], store: CatalogStore) -> dict[str, DataFrame]:
+    """Make every declared copy, then build every declared mart in ``store``; return the built tables.
+
+    All specs are read first, so an unknown task type changes nothing.  Marts read
+    the copies by their target names.  The first failing copy or statement stops
+    the run.
+    """
+    discover(spec_dir)
+    replicate_tables(spark, spec_dir, connections)
+    return build_marts(spark, spec_dir, store)
+
+
 def mart_from_store(spark: SparkSession, store: Store) -> DataFrame:
     t = {name: store.read(spark, name) for name in SHOP_TABLES}
     return sales_analysis(t["shop_users"], t["shop_orders"], t["order_details"], t["products"],

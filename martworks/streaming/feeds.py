@@ -13,6 +13,7 @@ progress, and a sink that is either a file sink (append-only results) or a
   :func:`revenue_by_category`) read the de-duplicated rows as a stream of
   their own, so each query holds a single stateful operator.
 * :func:`enrich_details` joins streamed order lines to the stored tables.
+* :func:`join_checkout` puts streamed orders and their streamed lines together.
 * :func:`land_orders` stores the rows of insert batches as they arrive, and
   :func:`load_landed_orders` runs the checked load on those that are complete.
 """
@@ -141,6 +142,19 @@ def revenue_by_category(enriched: DataFrame) -> DataFrame:
         F.sum("total_price_per_product").alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
 
+def join_checkout(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pairs of a streamed order and a streamed line of one batch with exactly the same reference.
+
+    Either may come first.  Nothing bounds how far apart they arrive, so the join's
+    state keeps all rows of both streams; a bound would lose late matches.
+    """
+    placed = orders.select("batch_id", F.col("row_no").alias("order_no"), "order_ref", "user_id")
+    bought = lines.select(F.col("batch_id").alias("_batch"), F.col("order_ref").alias("_ref"), F.col("row_no").alias("line_no"),
+                          "product_id", "quantity", "price_per_unit")
+    return placed.join(bought, (F.col("batch_id") == F.col("_batch")) & (F.col("order_ref") == F.col("_ref"))).select(
+        "batch_id", "order_no", "line_no", "order_ref", "user_id", "product_id", "quantity", "price_per_unit")
+
+
 INBOX_SUFFIX = "__inbox"
 
 
