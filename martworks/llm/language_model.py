@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.llm.storage import stored
+from martworks.llm.storage import free_shuffles, stored
 from martworks.llm.text import Piece, pieces, words
 
 LEAST_COUNT = 2
@@ -91,6 +91,7 @@ def train(target: DataFrame, background: DataFrame, text_column: str = "text", l
     often = (F.col("in_target") >= least_count) | (F.col("in_background") >= least_count)
     single = stored(_counted(corpora, False), "words")
     pairs = stored(_counted(corpora, True).where(often), "pairs")
+    free_shuffles(pairs.sparkSession)
     own = single.where(F.col("word") != START)
     known = own.where(often)
     sums = own.agg(F.count(F.when(often, 1)).alias("size"), *[F.sum(f"in_{s}").alias(s) for s in sides], *[F.sum(F.when(~often, F.col(f"in_{s}"))).alias(f"rare_{s}") for s in sides]).first()
@@ -153,6 +154,7 @@ def domain_scores(documents: DataFrame, target: DataFrame, id_column: str = "doc
                 ], ["row", "doc_id", "n_tokens", "target", "background", "keys", "times"])
 
     read = stored(texts.mapInArrow(run, f"row long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_tokens long, target double, background double, keys array<long>, times array<int>"), "read")
+    free_shuffles(read.sparkSession)
     left = read.select("row", F.explode(F.arrays_zip("keys", "times")).alias("one")).select("row", "one.keys", "one.times")
     joined = left.join(entries.where(~is_common), F.col("keys") == F.col("key")).groupBy("row").agg(
         F.sum(F.col("times") * F.col("target")).alias("more_target"), F.sum(F.col("times") * F.col("background")).alias("more_background")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martworks.session import run_location
 
@@ -18,3 +18,14 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     path = run_location(frame.sparkSession, label)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished work now.
+
+    It deletes them once the driver's memory has been collected, which on a large
+    heap may take hours, while later steps need the disks.  The last job is held
+    until another has run, hence the small one here.
+    """
+    spark.range(1).count()
+    spark.sparkContext._jvm.System.gc()
