@@ -19,7 +19,7 @@ common keys are applied while the text is read, all others by a join.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ LEAST_COUNT = 2
 PAIR_WEIGHT = 0.7
 # Keys from this share of the background on are applied without a join; at most twice its reciprocal can reach it.
 COMMON_SHARE = 1e-6
+# Pairs are counted, and rare keys joined, in so many parts, so that only one part's shuffle is on disk at a time.
+PARTS = 4
 # Stands before the first word of a text.
 START = 0x51A7
 
@@ -57,27 +59,40 @@ def _pair_key(before: Column, word: Column) -> Column:
     return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(word)
 
 
-def _counted(corpora: DataFrame, paired: bool) -> DataFrame:
-    """Occurrences in the target and the background of pairs, or of words and (as ``START``) of texts with words."""
+def _counted(corpora: DataFrame, part: int | None = None) -> DataFrame:
+    """Occurrences in the target and the background of one part of all pairs, or of words and (as ``START``) of texts with words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             target = batch["target"].to_numpy(zero_copy_only=False)
             for piece in pieces(batch["text"]):
                 before, word, row = _tokens(piece)
-                if not paired:
+                if part is None:
                     opening = row[before == START]
                     word, row = np.concatenate([word, np.full(len(opening), START)]), np.concatenate([row, opening])
                     before = np.zeros(len(word), np.int64)
+                else:
+                    own = _pair_keys(before, word) % PARTS == part
+                    before, word, row = before[own], word[own], row[own]
                 here = target[piece.first + row]
                 _, first, place = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
                 sums = [np.bincount(place[x], minlength=len(first)) for x in (here, ~here)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], word[first], *sums)], ["before", "word", "in_target", "in_background"])
 
     found = corpora.mapInArrow(run, "before long, word long, in_target long, in_background long")
-    keys = ["before", "word"] if paired else ["word"]
+    keys = ["word"] if part is None else ["before", "word"]
     return found.groupBy(*keys).agg(F.sum("in_target").alias("in_target"), F.sum("in_background").alias("in_background"))
 
 
+def _in_parts(step: Callable[[int], DataFrame], label: str) -> DataFrame:
+    """The union of a step's results over all parts, each written before the next part begins."""
+    whole = None
+    for part in range(PARTS):
+        found = stored(step(part), label)
+        free_shuffles(found.sparkSession)
+        whole = found if whole is None else whole.union(found)
+    return whole
+
+
 def train(target: DataFrame, background: DataFrame, text_column: str = "text", least_count: int = LEAST_COUNT) -> tuple[DataFrame, list[float], float]:
     """Matched models of two corpora, from counts over all their texts.
 
@@ -89,9 +104,8 @@ def train(target: DataFrame, background: DataFrame, text_column: str = "text", l
     corpora = target.select(text, F.lit(True).alias("target")).union(background.select(text, F.lit(False).alias("target")))
     sides = ("target", "background")
     often = (F.col("in_target") >= least_count) | (F.col("in_background") >= least_count)
-    single = stored(_counted(corpora, False), "words")
-    pairs = stored(_counted(corpora, True).where(often), "pairs")
-    free_shuffles(pairs.sparkSession)
+    single = stored(_counted(corpora), "words")
+    pairs = _in_parts(lambda part: _counted(corpora, part).where(often), "pairs")
     own = single.where(F.col("word") != START)
     known = own.where(often)
     sums = own.agg(F.count(F.when(often, 1)).alias("size"), *[F.sum(f"in_{s}").alias(s) for s in sides], *[F.sum(F.when(~often, F.col(f"in_{s}"))).alias(f"rare_{s}") for s in sides]).first()
@@ -155,11 +169,15 @@ def domain_scores(documents: DataFrame, target: DataFrame, id_column: str = "doc
 
     read = stored(texts.mapInArrow(run, f"row long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_tokens long, target double, background double, keys array<long>, times array<int>"), "read")
     free_shuffles(read.sparkSession)
-    left = read.select("row", F.explode(F.arrays_zip("keys", "times")).alias("one")).select("row", "one.keys", "one.times")
-    joined = left.join(entries.where(~is_common), F.col("keys") == F.col("key")).groupBy("row").agg(
-        F.sum(F.col("times") * F.col("target")).alias("more_target"), F.sum(F.col("times") * F.col("background")).alias("more_background")
-    )
+    rare = entries.where(~is_common)
+
+    def joined(part: int) -> DataFrame:
+        left = read.select("row", F.explode(F.arrays_zip("keys", "times")).alias("one")).select("row", "one.keys", "one.times").where(F.pmod("keys", F.lit(PARTS)) == part)
+        return left.join(rare.where(F.pmod("key", F.lit(PARTS)) == part), F.col("keys") == F.col("key")).groupBy("row").agg(
+            F.sum(F.col("times") * F.col("target")).alias("more_target"), F.sum(F.col("times") * F.col("background")).alias("more_background"))
+
+    more = _in_parts(joined, "rare").groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more_target", "more_background")])
     mean = [F.when(F.col("n_tokens") > 0, (F.col(s) + F.coalesce(f"more_{s}", F.lit(0.0))) / F.col("n_tokens")) for s in ("target", "background")]
-    return read.drop("keys", "times").join(joined, "row", "left").select(
+    return read.drop("keys", "times").join(more, "row", "left").select(
         "doc_id", "n_tokens", mean[0].alias("target_loss"), mean[1].alias("background_loss"), (mean[0] - mean[1]).alias("score")
     )
