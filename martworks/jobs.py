@@ -283,6 +283,11 @@ def price_deviation(spark, root):
     return orders.price_deviation(_read(spark, root, "order_details"), _read(spark, root, "products"))
 
 
+def discount_effect(spark, root):
+    """Units sold below, at and above list price, and the value of the difference, per product and month."""
+    return orders.discount_effect(*[_read(spark, root, t) for t in ("shop_orders", "order_details", "products")])
+
+
 def order_value_quantiles(spark, root):
     """Approximate median, 90th and 99th percentile of order totals per status."""
     return orders.order_value_quantiles(_read(spark, root, "shop_orders"))

@@ -148,3 +148,42 @@ def dedupe_order_details(details: DataFrame) -> DataFrame:
 
 
 DEDUPE_ORDER_DETAILS_SQL = "SELECT DISTINCT * FROM order_details"
+
+
+def discount_effect(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
+    """Units sold below, at and above the list price, and what the difference cost, per product and order month.
+
+    ``given_away`` is the list value of the units sold below list price less what was
+    paid for them, ``extra`` what was paid above it for the others.  Copies of a
+    line count once and canceled orders do not count; lines without a stored order
+    or product have no month or list price and are left out.
+    """
+    placed = orders.filter(~F.col("status").eqNullSafe("Canceled")).select("order_id", month_start("order_date").alias("month"))
+    listed = products.select("product_id", F.col("price").alias("list_price"))
+    lines = details.dropDuplicates(["order_detail_id"]).select("order_id", "product_id", "quantity", "price_per_unit")
+    sold = lines.join(placed, "order_id").join(listed, "product_id")
+    off = F.col("list_price") - F.col("price_per_unit")
+    nothing = F.lit(0).cast("decimal(31,2)")
+
+    def units(where):
+        return F.coalesce(F.sum(F.when(where, F.col("quantity"))), F.lit(0))
+
+    def value(where, each):
+        return F.coalesce(F.sum(F.when(where, F.col("quantity") * each)).cast("decimal(31,2)"), nothing)
+
+    return sold.groupBy("product_id", "month").agg(
+        units(off > 0).alias("units_below"), units(off == 0).alias("units_at"), units(off < 0).alias("units_above"),
+        value(off > 0, off).alias("given_away"), value(off < 0, -off).alias("extra"))
+
+
+DISCOUNT_EFFECT_SQL = """
+SELECT d.product_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+       CAST(COALESCE(SUM(quantity) FILTER (WHERE price_per_unit < price), 0) AS BIGINT) AS units_below,
+       CAST(COALESCE(SUM(quantity) FILTER (WHERE price_per_unit = price), 0) AS BIGINT) AS units_at,
+       CAST(COALESCE(SUM(quantity) FILTER (WHERE price_per_unit > price), 0) AS BIGINT) AS units_above,
+       CAST(COALESCE(SUM(quantity * (price - price_per_unit)) FILTER (WHERE price_per_unit < price), 0) AS DECIMAL(31,2)) AS given_away,
+       CAST(COALESCE(SUM(quantity * (price_per_unit - price)) FILTER (WHERE price_per_unit > price), 0) AS DECIMAL(31,2)) AS extra
+FROM (SELECT DISTINCT * FROM order_details) d
+JOIN shop_orders o ON d.order_id = o.order_id JOIN products p ON d.product_id = p.product_id
+WHERE o.status IS DISTINCT FROM 'Canceled' GROUP BY 1, 2
+"""

@@ -8,9 +8,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from conftest import duck, rows_of, sql_rows
 from martworks.functions.convert import parse_money, parse_timestamp
 from martworks.plans import loads
+from martworks.plans.checkout import CHECKOUT_PAIRS_SQL
 from martworks.plans.feeds import FEED_ID
 from martworks.plans.sales import sales_analysis
 from martworks.sources.replicate import replicate_table
@@ -56,6 +57,34 @@ def test_dedup_stream_survives_restart_and_redelivery(spark, data_root, tmp_path
     assert rows_of(got.select(*expected.columns)) == rows_of(expected)
 
 
+def test_orders_and_lines_meet_whichever_comes_first(spark, data_root, tmp_path):
+    sources = {f: _split_feed(f"{data_root}/sf0.001/{f}.parquet", tmp_path / f"staged_{f}", 2) for f in ("checkout_orders", "checkout_lines")}
+    for feed in sources:
+        (tmp_path / feed).mkdir()
+
+    def arrive(feed: str, part: int):
+        (tmp_path / feed / f"{part}.parquet").write_bytes(open(sources[feed][part], "rb").read())
+
+    def run():
+        rows = [streams.read_feed(spark, str(tmp_path / feed)).dropDuplicates(FEED_ID) for feed in sources]
+        landed = [str(tmp_path / f"rows_{feed}") for feed in sources]
+        for feed, found, to in zip(sources, rows, landed, strict=True):
+            streams.await_query(streams.write_rows(found, to, str(tmp_path / f"ck_{feed}")))
+        streams.await_query(streams.write_rows(streams.join_checkout(*[streams.read_feed(spark, p) for p in landed]), str(tmp_path / "pairs"), str(tmp_path / "ck_join")))
+
+    arrive("checkout_orders", 0)
+    arrive("checkout_lines", 1)  # lines whose orders are still to come
+    run()
+    first = spark.read.parquet(str(tmp_path / "pairs")).count()
+    arrive("checkout_orders", 1)
+    arrive("checkout_lines", 0)
+    run()
+    run()
+    got = spark.read.parquet(str(tmp_path / "pairs"))
+    assert first == 0 < got.count()
+    assert rows_of(got) == sql_rows(duck(f"{data_root}/sf0.001"), CHECKOUT_PAIRS_SQL)
+
+
 def test_hourly_counts_keep_late_rows(spark, data_root, tmp_path):
     src = f"{data_root}/sf0.01/order_feed.parquet"
     feed_dir = tmp_path / "feed"
