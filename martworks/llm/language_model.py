@@ -34,7 +34,9 @@ PAIR_WEIGHT = 0.7
 # Keys from this share of the background on are applied without a join; at most twice its reciprocal can reach it.
 COMMON_SHARE = 1e-6
 # Pairs are counted, and rare keys joined, in so many parts, so that only one part's shuffle is on disk at a time.
-PARTS = 4
+# Each part of the count reads the texts anew; a part of the join only reads keys.
+COUNT_PARTS = 4
+JOIN_PARTS = 8
 # Stands before the first word of a text.
 START = 0x51A7
 
@@ -71,7 +73,7 @@ def _counted(corpora: DataFrame, part: int | None = None) -> DataFrame:
                     word, row = np.concatenate([word, np.full(len(opening), START)]), np.concatenate([row, opening])
                     before = np.zeros(len(word), np.int64)
                 else:
-                    own = _pair_keys(before, word) % PARTS == part
+                    own = _pair_keys(before, word) % COUNT_PARTS == part
                     before, word, row = before[own], word[own], row[own]
                 here = target[piece.first + row]
                 _, first, place = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
@@ -83,10 +85,10 @@ def _counted(corpora: DataFrame, part: int | None = None) -> DataFrame:
     return found.groupBy(*keys).agg(F.sum("in_target").alias("in_target"), F.sum("in_background").alias("in_background"))
 
 
-def _in_parts(step: Callable[[int], DataFrame], label: str) -> DataFrame:
+def _in_parts(step: Callable[[int], DataFrame], parts: int, label: str) -> DataFrame:
     """The union of a step's results over all parts, each written before the next part begins."""
     whole = None
-    for part in range(PARTS):
+    for part in range(parts):
         found = stored(step(part), label)
         free_shuffles(found.sparkSession)
         whole = found if whole is None else whole.union(found)
@@ -105,7 +107,7 @@ def train(target: DataFrame, background: DataFrame, text_column: str = "text", l
     sides = ("target", "background")
     often = (F.col("in_target") >= least_count) | (F.col("in_background") >= least_count)
     single = stored(_counted(corpora), "words")
-    pairs = _in_parts(lambda part: _counted(corpora, part).where(often), "pairs")
+    pairs = _in_parts(lambda part: _counted(corpora, part).where(often), COUNT_PARTS, "pairs")
     own = single.where(F.col("word") != START)
     known = own.where(often)
     sums = own.agg(F.count(F.when(often, 1)).alias("size"), *[F.sum(f"in_{s}").alias(s) for s in sides], *[F.sum(F.when(~often, F.col(f"in_{s}"))).alias(f"rare_{s}") for s in sides]).first()
@@ -172,11 +174,11 @@ def domain_scores(documents: DataFrame, target: DataFrame, id_column: str = "doc
     rare = entries.where(~is_common)
 
     def joined(part: int) -> DataFrame:
-        left = read.select("row", F.explode(F.arrays_zip("keys", "times")).alias("one")).select("row", "one.keys", "one.times").where(F.pmod("keys", F.lit(PARTS)) == part)
-        return left.join(rare.where(F.pmod("key", F.lit(PARTS)) == part), F.col("keys") == F.col("key")).groupBy("row").agg(
+        left = read.select("row", F.explode(F.arrays_zip("keys", "times")).alias("one")).select("row", "one.keys", "one.times").where(F.pmod("keys", F.lit(JOIN_PARTS)) == part)
+        return left.join(rare.where(F.pmod("key", F.lit(JOIN_PARTS)) == part), F.col("keys") == F.col("key")).groupBy("row").agg(
             F.sum(F.col("times") * F.col("target")).alias("more_target"), F.sum(F.col("times") * F.col("background")).alias("more_background"))
 
-    more = _in_parts(joined, "rare").groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more_target", "more_background")])
+    more = _in_parts(joined, JOIN_PARTS, "rare").groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more_target", "more_background")])
     mean = [F.when(F.col("n_tokens") > 0, (F.col(s) + F.coalesce(f"more_{s}", F.lit(0.0))) / F.col("n_tokens")) for s in ("target", "background")]
     return read.drop("keys", "times").join(more, "row", "left").select(
         "doc_id", "n_tokens", mean[0].alias("target_loss"), mean[1].alias("background_loss"), (mean[0] - mean[1]).alias("score")
