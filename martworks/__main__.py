@@ -1,10 +1,12 @@
-"""Command line: ``python -m martworks list``, ``run JOB FOLDER [--out PATH]`` or ``specs SPEC_FOLDER FOLDER DATABASE``.
+"""Command line: ``python -m martworks list``, ``run JOB FOLDER [--out PATH]``, ``specs SPEC_FOLDER FOLDER DATABASE`` or ``finish DATABASE``.
 
 ``run`` executes one job of :mod:`martworks.jobs` over the shop tables in
 FOLDER and either shows the first rows or writes the whole result as Parquet
 to PATH.  ``specs`` makes the copies and then the marts that the spec files in
 SPEC_FOLDER declare, from the tables in FOLDER to the catalog database DATABASE,
-which must exist.  The session comes from ``spark-submit`` or the local defaults.
+which must exist.  ``finish`` puts tables of DATABASE in place whose replacement
+a killed job left half done; run it while no job writes there.  The session
+comes from ``spark-submit`` or the local defaults.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     specs.add_argument("spec_folder")
     specs.add_argument("folder", help="shop tables that the copies read")
     specs.add_argument("database", help="catalog database that copies and marts are written to")
+    finish = sub.add_parser("finish", help="complete table replacements that a killed job left half done")
+    finish.add_argument("database")
     args = parser.parse_args(argv)
 
     registry = available_jobs()
@@ -51,6 +55,8 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     from martworks.session import with_scale_settings
+    from martworks.sources.materialize import finish_swaps
+    from martworks.sources.stores import CatalogStore
 
     if args.command == "specs":
         spark = SparkSession.builder.appName("martworks-specs").getOrCreate()
@@ -58,6 +64,12 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name}: {table.count()} rows")
         return
 
+    if args.command == "finish":
+        spark = SparkSession.builder.appName("martworks-finish").getOrCreate()
+        for table in finish_swaps(spark, CatalogStore(args.database)):
+            print(f"{table}: in place")
+        return
+
     builder = SparkSession.builder.appName(f"martworks-{args.job}")
     if args.scale:
         builder = with_scale_settings(builder)

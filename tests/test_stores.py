@@ -302,3 +302,41 @@ def test_swap_restores_every_table_when_a_rename_fails(spark, monkeypatch, faili
     with pytest.raises(RuntimeError):
         module.swap_in(spark, store, staged)
     assert [store.read(spark, name).count() for name in names] == [3, 3, 3]
+
+
+@pytest.mark.parametrize("newer", ["a", "c"])
+@pytest.mark.parametrize("renames", range(6))
+def test_swap_cut_short_is_finished(spark, monkeypatch, renames, newer):
+    store = CatalogStore.create(spark, "killed")
+    names = ["a", "b", "c"]
+    module = sys.modules["martworks.sources.materialize"]
+    for name in names:
+        materialize(spark.range(3), store, name)
+    staged = {name: module.stage(spark.range(9), store, name) for name in names}
+    real, left = module.rename, [renames]
+
+    def rename(*args):
+        if not left[0]:
+            raise KeyboardInterrupt  # like a kill, this leaves no chance to take renames back
+        left[0] -= 1
+        real(*args)
+
+    monkeypatch.setattr(module, "rename", rename)
+    with pytest.raises(KeyboardInterrupt):
+        module.swap_in(spark, store, staged)
+    monkeypatch.setattr(module, "rename", real)
+    materialize(spark.range(5), store, newer)
+    finished = module.finish_swaps(spark, store)
+    assert finished == [name for name in names[renames // 2:] if name != newer]
+    assert [store.read(spark, name).count() for name in names] == [5 if name == newer else 9 for name in names]
+    assert module.finish_swaps(spark, store) == []
+
+
+def test_partitioned_table_cut_short_shows_its_rows(spark):
+    store = CatalogStore.create(spark, "killed_parts")
+    module = sys.modules["martworks.sources.materialize"]
+    rows = spark.range(9).selectExpr("id", "id % 3 AS part")
+    staging = module.stage(rows, store, "t", ["part"])
+    module._note_swap(spark, store, staging, {"t": staging})
+    assert module.finish_swaps(spark, store) == ["t"]
+    assert store.read(spark, "t").where("part = 1").count() == 3
