@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.llm.groups import components, shared_cells
-from martworks.llm.storage import stored
+from martworks.llm.storage import free_shuffles, stored
 
 SHINGLE = 8
 VALUES = 9
@@ -108,14 +108,17 @@ def _pairs_across(cells: DataFrame, joined: DataFrame, texts: DataFrame, thresho
     members = cells.where(F.col("size") > BLOCK).join(joined, "id", "left").select("id", "cell", F.coalesce("component", "id").alias("component"))
     divided = members.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     still = members.join(divided.select("cell"), "cell").select(F.col("id").alias("key"), "component").distinct()
-    held = stored(still.join(texts, "key").select("key", "component", F.explode(_shingle_set(F.col("line"))).alias("hash")), "shingles")
-    # a shingle of one line only joins nothing, but takes its place in the order
-    ranked = held.join(held.groupBy("hash").agg(F.count(F.lit(1)).alias("lines")), "hash").groupBy("key", "component").agg(
-        F.sort_array(F.collect_list(F.struct("lines", "hash"))).alias("ranked")
-    )
-    n = F.size("ranked")
-    first = ranked.select("key", "component", n.alias("n"), F.posexplode(F.slice("ranked", F.lit(1), n - F.ceil(n * threshold - 1e-9).cast("int") + 1)).alias("at", "one"))
-    first = stored(first.where("one.lines > 1").select("key", "component", "n", "at", "one.hash"), "rarest")
+    sets = stored(still.join(texts, "key").select("key", "component", _shingle_set(F.col("line")).alias("hashes")), "shingles")
+    free_shuffles(sets.sparkSession)
+    held = sets.select("key", F.explode("hashes").alias("hash"))
+    met_often = held.groupBy("hash").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    ranked = held.join(met_often, "hash").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("lines", "hash"))).alias("ranked"))
+    # shingles of one line only join nothing, but take the first places in the order
+    n, alone = F.size("hashes"), F.size("hashes") - F.size("ranked")
+    reach = F.greatest(n - F.ceil(n * threshold - 1e-9).cast("int") + 1 - alone, F.lit(0))
+    first = sets.join(ranked, "key").select("key", "component", n.alias("n"), alone.alias("alone"), F.posexplode(F.slice("ranked", F.lit(1), reach)).alias("at", "one"))
+    first = stored(first.select("key", "component", "n", (F.col("alone") + F.col("at")).alias("at"), "one.hash"), "rarest")
+    free_shuffles(sets.sparkSession)
     other = first.select("hash", *[F.col(c).alias(f"other_{c}") for c in ("key", "component", "n", "at")])
     most = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
     met = first.join(other, "hash").where((F.col("key") < F.col("other_key")) & (F.col("component") != F.col("other_component")))
@@ -134,16 +137,21 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         shared_cells(_cells(distinct))
         .join(distinct.select(F.col("key").alias("id"), "copies"), "id"), "cells",
     )
+    free_shuffles(documents.sparkSession)
     pairs = stored(_pairs(cells), "pairs")
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
     met = distinct.join(ends.select("key", F.lit(True).alias("paired")), "key", "left").where("copies > 1 or paired").select("key", "check")
     places = stored(lines.select("id", "at", "key", "check").join(met, ["key", "check"]), "places")
+    free_shuffles(documents.sparkSession)
     firsts = places.join(ends, "key").groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"))
     wanted = firsts.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("key", F.col("first.at").alias("at"))).alias("wanted"))
     texts = documents.join(wanted, "id").select(F.split("text", "\n").alias("split"), F.explode("wanted").alias("one"))
     texts = stored(texts.select("one.key", F.trim(F.col("split")[F.col("one.at")], F.lit(OUTER)).alias("line")), "texts")
+    free_shuffles(documents.sparkSession)
     alike = stored(_alike(pairs, texts, threshold), "alike")
+    free_shuffles(documents.sparkSession)
     across = stored(_pairs_across(cells, _with_roots(components(alike)), texts, threshold), "across")
+    free_shuffles(documents.sparkSession)
     joined = _with_roots(components(alike.union(_alike(across, texts, threshold)))).withColumnRenamed("id", "key")
     own = F.when(F.col("component").isNull(), F.col("check"))
     owned = places.join(joined, "key", "left").select("id", "at", F.struct(F.coalesce("component", "key"), own).alias("owner"))
