@@ -144,6 +144,11 @@ def monthly_category_revenue(spark, root):
     return reports.monthly_category_revenue(mart(spark, root))
 
 
+def revenue_changes(spark, root):
+    """Why each category's revenue differs from the month before: units, prices, new and ended products."""
+    return reports.revenue_changes(mart(spark, root))
+
+
 def loyalty_revenue(spark, root):
     """Revenue, distinct orders and revenue per order for each loyalty status."""
     return reports.loyalty_revenue(mart(spark, root))
@@ -199,6 +204,11 @@ def stock_days_of_cover(spark, root):
     return reports.stock_days_of_cover(mart(spark, root), _read(spark, root, "products"), AS_OF)
 
 
+def reorder_plan(spark, root):
+    """Stock level at which to order each product again, and how many units to order now."""
+    return stock.reorder_plan(mart(spark, root), _read(spark, root, "products"), AS_OF)
+
+
 def frequent_product_pairs(spark, root):
     """Product pairs bought together in at least one in a thousand orders, with support, confidence and lift."""
     return products.frequent_product_pairs(mart(spark, root))

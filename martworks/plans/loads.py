@@ -57,9 +57,10 @@ def batch_decisions(checked: DataFrame) -> DataFrame:
     return agg.select("batch_id", "rows", (F.size(rules) == 0).alias("accepted"), rules.alias("rules"))
 
 
-def _accepted_rows(checked: DataFrame, decisions: DataFrame) -> DataFrame:
+def _accepted_rows(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Rows of accepted batches.  Once decided they need no check, so ``rows`` are typed feed rows that met no other table."""
     ok = decisions.filter("accepted").select("batch_id")
-    return checked.join(ok, "batch_id", "left_semi")
+    return rows.join(ok, "batch_id", "left_semi")
 
 
 # --- orders --------------------------------------------------------------------
@@ -88,8 +89,8 @@ def order_decisions(feed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataF
 
 def order_batches(feed: DataFrame, users: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide every order batch; return ``(appended rows with keys, decisions)``."""
-    checked, decisions = order_decisions(feed, users)
-    accepted = _accepted_rows(checked, decisions)
+    _, decisions = order_decisions(feed, users)
+    accepted = _accepted_rows(conform_orders(feed), decisions)
     keyed = assign_keys(accepted, "order_id", FEED_ID, start=next_key(orders, "order_id"))
     return keyed.select(*ORDER_COLUMNS, *FEED_ID), decisions
 
@@ -121,8 +122,8 @@ def detail_decisions(feed: DataFrame, orders: DataFrame, products: DataFrame) ->
 def detail_batches(feed: DataFrame, orders: DataFrame, products: DataFrame,
                    details: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide every order-line batch; return ``(appended rows with keys, decisions)``."""
-    checked, decisions = detail_decisions(feed, orders, products)
-    accepted = _accepted_rows(checked, decisions)
+    _, decisions = detail_decisions(feed, orders, products)
+    accepted = _accepted_rows(conform_details(feed), decisions)
     keyed = assign_keys(accepted, "order_detail_id", FEED_ID, start=next_key(details, "order_detail_id"))
     return keyed.select(*DETAIL_COLUMNS, *FEED_ID), decisions
 
@@ -239,9 +240,8 @@ def user_decisions(feed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFr
 
 def user_batches(feed: DataFrame, users: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Decide every user batch in batch order; return ``(appended rows with keys, decisions)``."""
-    checked, decisions = user_decisions(feed, users)
-    ok = decisions.filter("accepted").select("batch_id")
-    accepted = checked.join(ok, "batch_id", "left_semi").withColumn("registration_date", ntz_literal(as_of))
+    _, decisions = user_decisions(feed, users)
+    accepted = _accepted_rows(feed, decisions).withColumn("registration_date", ntz_literal(as_of))
     keyed = assign_keys(accepted, "user_id", FEED_ID, start=next_key(users, "user_id"))
     return keyed.select(*USER_COLUMNS, *FEED_ID), decisions
 

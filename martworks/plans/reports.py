@@ -107,6 +107,57 @@ FROM m GROUP BY 1, 2
 """)
 
 
+def revenue_changes(mart: DataFrame) -> DataFrame:
+    """Why a category's revenue differs from the month before: units sold, prices, new and ended products.
+
+    For a product sold in both months, ``from_units`` is what the change in units
+    would have brought at the earlier average price, and ``from_prices`` the rest
+    of its change.  ``from_new`` and ``from_ended`` are the revenue of products
+    sold in only one of the two months.  The four add up to ``change``.  In the
+    first month every product is new.  Months in which the shop sold nothing have
+    no rows, and neither do sales without an order date.
+    """
+    month = month_start("order_date")
+    sold = mart.filter(F.col("order_date").isNotNull()).groupBy("category_name", "product_id", month.alias("of")).agg(
+        F.sum("quantity").alias("units"), F.sum(REVENUE).cast("decimal(31,2)").alias("revenue"))
+    # each month's sales stand once for their own month and once, as the earlier ones, for the next
+    nothing, units, revenue = F.lit(0).cast("decimal(31,2)"), F.col("units"), F.col("revenue")
+    own = F.struct(F.col("of").alias("month"), units.alias("units"), revenue.alias("revenue"), F.lit(0).cast("long").alias("units_before"), nothing.alias("before"))
+    later = F.struct(F.add_months("of", 1).alias("month"), F.lit(0).cast("long").alias("units"), nothing.alias("revenue"), units.alias("units_before"), revenue.alias("before"))
+    both = sold.select("category_name", "product_id", F.explode(F.array(own, later)).alias("one")).select("category_name", "product_id", "one.*")
+    both = both.groupBy("category_name", "product_id", "month").agg(
+        *[F.sum(c).alias(c) for c in ("units", "units_before")], *[F.sum(c).cast("decimal(31,2)").alias(c) for c in ("revenue", "before")])
+    now, before = F.col("revenue").cast("double"), F.col("before").cast("double")
+    stayed = (F.col("units") > 0) & (F.col("units_before") > 0)
+    at_old_price = F.col("units") * before / F.when(stayed, F.col("units_before"))
+
+    def total(where, value):
+        return F.sum(F.when(where, value).otherwise(0.0))
+
+    changes = both.groupBy("category_name", "month").agg(
+        F.sum("revenue").cast("decimal(31,2)").alias("revenue"), F.sum(F.col("revenue") - F.col("before")).cast("decimal(31,2)").alias("change"),
+        total(stayed, at_old_price - before).alias("from_units"), total(stayed, now - at_old_price).alias("from_prices"),
+        total(~stayed, now).alias("from_new"), total(~stayed, F.lit(0.0) - before).alias("from_ended"), F.max(F.col("units") != 0).alias("_sold"))
+    # the month after the last one has only earlier sales
+    any_sold = F.max("_sold").over(Window.partitionBy("month"))
+    return changes.withColumn("_any", any_sold).filter("_any").drop("_sold", "_any")
+
+
+REVENUE_CHANGES_SQL = _mart_sql("""
+, s AS (SELECT category_name, product_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+               SUM(quantity) AS q, SUM(total_price_per_product) AS r
+        FROM m WHERE order_date IS NOT NULL GROUP BY 1, 2, 3),
+p AS (SELECT category_name, product_id, CAST(month + INTERVAL 1 MONTH AS DATE) AS month, q, r FROM s),
+b AS (SELECT category_name, month, COALESCE(s.r, 0) AS r1, COALESCE(p.r, 0) AS r0, COALESCE(s.q > 0 AND p.q > 0, false) AS stayed,
+             CAST(s.q AS DOUBLE) / p.q * p.r AS carried
+      FROM s FULL JOIN p USING (category_name, product_id, month))
+SELECT category_name, month, SUM(r1) AS revenue, SUM(r1 - r0) AS change,
+       COALESCE(SUM(carried - r0) FILTER (WHERE stayed), 0) AS from_units, COALESCE(SUM(r1 - carried) FILTER (WHERE stayed), 0) AS from_prices,
+       COALESCE(SUM(r1) FILTER (WHERE NOT stayed), 0) AS from_new, COALESCE(SUM(-r0) FILTER (WHERE NOT stayed), 0) AS from_ended
+FROM b WHERE month IN (SELECT month FROM s WHERE q <> 0) GROUP BY 1, 2
+""")
+
+
 def loyalty_revenue(mart: DataFrame) -> DataFrame:
     """Revenue, distinct orders and revenue per order for each loyalty status."""
     agg = mart.groupBy("loyalty_status").agg(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.convert import parse_int
+from martworks.operators.derive import ntz_literal
 from martworks.operators.running import total_before
 from martworks.plans.feeds import _int_sql
+from martworks.plans.sales import MART_SQL
 
 
 def allocate_stock(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
@@ -73,3 +77,46 @@ SELECT product_id, CAST(SUM(units) AS BIGINT) AS units, CAST(any_value(stock_qua
        MIN(received_at) FILTER (WHERE remaining <= 0) AS ran_out_at
 FROM sold GROUP BY product_id
 """
+
+
+def reorder_plan(mart: DataFrame, products: DataFrame, as_of: dt.datetime, days: int = 90, lead_days: int = 14,
+                 cover_days: int = 30, safety: float = 1.645) -> DataFrame:
+    """What to order again, from how much and how evenly each product sold in the last ``days``.
+
+    ``reorder_level`` is the stock that lasts until a delivery ``lead_days`` away,
+    plus ``safety`` standard deviations of what is sold in that time (1.645: enough
+    in 95 of 100 cases).  A product at or below it gets ``order_units``, enough
+    for ``cover_days`` more; the others get 0.  Days without sales count, canceled
+    orders do not.  Missing or negative stock counts as none; products not sold in
+    that time are left out.
+    """
+    start, end = ntz_literal(as_of - dt.timedelta(days=days)), ntz_literal(as_of)
+    recent = mart.filter((F.col("order_date") >= start) & (F.col("order_date") < end) & ~F.col("order_status").eqNullSafe("Canceled"))
+    # days are counted back from as_of, so that each is whole
+    age = F.timestamp_diff("MICROSECOND", F.col("order_date"), end)
+    daily = recent.groupBy("product_id", F.floor((age - 1) / 86_400_000_000).alias("day")).agg(F.sum("quantity").cast("double").alias("units"))
+    sold = daily.groupBy("product_id").agg(F.sum("units").alias("units"), F.sum(F.col("units") * F.col("units")).alias("squares")).filter("units > 0")
+    rate = F.col("units") / days
+    spread = F.sqrt(F.greatest(F.col("squares") / days - rate * rate, F.lit(0.0)))
+    level = F.ceil(rate * lead_days + spread * safety * F.sqrt(F.lit(float(lead_days))))
+    held = products.select("product_id", F.greatest(F.coalesce("stock_quantity", F.lit(0)), F.lit(0)).cast("long").alias("stock"))
+    plan = held.join(sold, "product_id").select("product_id", "stock", rate.alias("daily_units"), spread.alias("daily_spread"), level.alias("reorder_level"))
+    wanted = F.col("reorder_level") + F.ceil(F.col("daily_units") * cover_days) - F.col("stock")
+    return plan.withColumn("order_units", F.when(F.col("stock") <= F.col("reorder_level"), wanted).otherwise(0))
+
+
+# DuckDB statement of the plan on 1 January 2025 with the parameters' defaults.
+REORDER_PLAN_SQL = f"""
+WITH daily AS (
+    SELECT product_id, CAST(order_date AS DATE) AS day, CAST(SUM(quantity) AS DOUBLE) AS units FROM ({MART_SQL})
+    WHERE order_date >= TIMESTAMP '2024-10-03' AND order_date < TIMESTAMP '2025-01-01' AND order_status IS DISTINCT FROM 'Canceled'
+    GROUP BY 1, 2),
+rates AS (
+    SELECT product_id, SUM(units) / 90 AS rate, sqrt(greatest(SUM(units * units) / 90 - (SUM(units) / 90) * (SUM(units) / 90), 0)) AS spread
+    FROM daily GROUP BY 1 HAVING SUM(units) > 0),
+levels AS (
+    SELECT p.product_id, CAST(greatest(COALESCE(stock_quantity, 0), 0) AS BIGINT) AS stock, rate, spread,
+           CAST(ceil(rate * 14 + spread * 1.645::DOUBLE * sqrt(14)) AS BIGINT) AS level
+    FROM products p JOIN rates r ON p.product_id = r.product_id)
+SELECT *, CASE WHEN stock <= level THEN level + CAST(ceil(rate * 30) AS BIGINT) - stock ELSE 0 END AS order_units FROM levels
+"""

@@ -7,6 +7,7 @@ import datetime as dt
 import itertools
 import math
 import unicodedata
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ import sequential_loads as seq
 from pyspark.sql import functions as F
 
 from martworks import jobs
-from martworks.plans import feeds
+from martworks.plans import feeds, reports, stock
 from martworks.plans import orders as order_plans
 
 
@@ -292,3 +293,30 @@ def test_arrival_lags_per_day_equal_exact_quantiles(spark):
         day.date(): (40, _exact_quantile(lags, 0.5), _exact_quantile(lags, 0.95)),
         day.date() + dt.timedelta(days=1): (1, 86400, 86400),
     }
+
+
+MART_ROWS = "category_name string, product_id long, order_date timestamp_ntz, quantity int, total_price_per_product decimal(21,2), order_status string"
+
+
+def test_revenue_changes_add_up(spark):
+    def row(product, month, units, revenue):
+        return "tea", product, dt.datetime(2024, month, 5), units, Decimal(revenue), "Completed"
+
+    # product 1 sells more at a higher price, 2 ends, 3 is new; nothing is sold in March
+    mart = spark.createDataFrame([row(1, 1, 2, 20), row(2, 1, 1, 7), row(1, 2, 3, 36), row(3, 2, 1, 5), row(1, 4, 1, 10)], MART_ROWS)
+    found = {r.month.month: tuple(map(float, r[2:])) for r in reports.revenue_changes(mart).collect()}
+    assert found == {1: (27, 27, 0, 0, 27, 0), 2: (41, 14, 10, 6, 5, -7), 4: (10, 10, 0, 0, 10, 0)}
+
+
+def test_reorder_plan_counts_whole_days(spark):
+    def row(when, units, status="Completed"):
+        return "tea", 1, when, units, Decimal(0), status
+
+    last = dt.datetime(2024, 12, 31)
+    mart = spark.createDataFrame([
+        row(last, 1), row(last.replace(hour=23, minute=59, second=59, microsecond=500_000), 2), row(last - dt.timedelta(microseconds=1), 5),
+        row(last, 90, "Canceled"), row(last + dt.timedelta(days=1), 90)], MART_ROWS)
+    products = spark.createDataFrame([(1, None), (2, 4)], "product_id long, stock_quantity int")
+    [plan] = stock.reorder_plan(mart, products, dt.datetime(2025, 1, 1), days=2, lead_days=4, cover_days=3, safety=1.0).collect()
+    # three units on one day and five on the other: a mean of 4 and a deviation of 1
+    assert tuple(plan) == (1, 0, 4.0, 1.0, 18, 30)
