@@ -308,3 +308,19 @@ def test_stages_take_effect_and_keep_columns(spark, data_root):
         sizes.append(documents.count())
     assert sizes[0] > sizes[1] == sizes[2] > sizes[3] and sizes[4] > 0
     assert corpus_pipeline.STAGES[-1][1](spark, documents, folder).count() == sizes[4]
+
+
+def test_cells_of_lines_are_shuffled_once(spark, tmp_path):
+    columns = [F.col("id").alias("key"), *[F.xxhash64(F.floor(F.col("id") / 3), F.lit(k)).alias(f"m{k}") for k in range(lines.VALUES)]]
+    spark.range(50).select(*columns).write.parquet(f"{tmp_path}/signatures")
+    signatures = spark.read.parquet(f"{tmp_path}/signatures")
+    cells = lines.shared_cells(lines._cells(signatures)).join(signatures.select(F.col("key").alias("id")).hint("merge"), "id")
+    cells.collect()
+    assert "ReusedExchange" in cells._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_are_found_by_their_places_before_they_are_shuffled(spark):
+    held = spark.range(4000).select("id", F.lit(1).alias("at"), F.concat(F.lit("line "), "id").alias("line"))
+    places = spark.range(0, 4000, 100).select((F.col("id") + 7).alias("key"), "id", F.lit(1).alias("at"))
+    got = {r.key: r.line for r in lines._texts(held, places).collect()}
+    assert got == {n + 7: f"line {n}" for n in range(0, 4000, 100)}
