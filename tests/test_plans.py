@@ -33,3 +33,41 @@ def test_mart_scans_read_only_needed_columns(spark, data_root):
 
 def test_top_k_is_take_ordered(spark, data_root):
     assert "TakeOrderedAndProject" in _plan(jobs.top_products(spark, f"{data_root}/sf0.001"))
+
+
+def _shuffles(df) -> int:
+    return _plan(df).count("Exchange hashpartitioning")
+
+
+@pytest.fixture
+def unbroadcast(spark):
+    """Joins as between large tables, with plans fixed before they run."""
+    names = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_lines_meet_products_before_names_and_addresses(spark, data_root, unbroadcast):
+    plan = _plan(jobs.mart(spark, f"{data_root}/sf0.001"))
+    by_order, by_product = (next(n for n, line in enumerate(plan.split("\n")) if "SortMergeJoin" in line and key in line) for key in ("order_id", "product_id"))
+    assert by_order < by_product
+
+
+def test_reports_by_order_need_no_shuffle_of_their_own(spark, data_root, unbroadcast):
+    root = f"{data_root}/sf0.001"
+    joins = _shuffles(jobs.mart(spark, root))
+    assert _shuffles(jobs.top_customers_by_order(spark, root)) == joins + 1
+
+
+def test_cube_does_not_repeat_buyers_for_every_combination(spark, data_root):
+    plan = _plan(jobs.sales_cube(spark, f"{data_root}/sf0.001"))
+    expanded = [line for line in plan.split("\n") if "Expand " in line]
+    assert expanded and not any("user_id" in line for line in expanded)
+
+
+def test_segments_read_the_mart_once(spark, data_root):
+    assert "order_details" not in _plan(jobs.customer_segments(spark, f"{data_root}/sf0.001"))
