@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.llm.storage import stored
 from martworks.operators.checks import has_parent, names_where, too_long
 from martworks.operators.derive import generated_total
 from martworks.plans.initial import prepare
@@ -79,8 +80,8 @@ def load_sound_rows(spark: SparkSession, frames: dict[str, DataFrame], store) ->
         rows = frames[spec.name].select(*spec.column_names)
         if spec.name == "order_details":
             rows = rows.dropDuplicates([spec.key])
-        rows = rows.withColumn("_own", broken_rules(spec))
-        sound, extra = (F.size("_own") == 0).alias("sound"), {}
+        own = broken_rules(spec)
+        sound, extra = (F.size(own) == 0).alias("sound"), {}
         if spec is USERS:
             extra["unique"] = repeated_contacts(rows.select("*", sound))
         if spec is CATEGORIES:
@@ -88,13 +89,14 @@ def load_sound_rows(spark: SparkSession, frames: dict[str, DataFrame], store) ->
         else:
             for n, ref in enumerate(spec.references):
                 kept = judged[ref.parent_table].filter(F.size("reasons") == 0)
-                rows = has_parent(rows, ref.column, kept, ref.parent_key, f"_lost_{n}")
+                rows = has_parent(rows, ref.column, kept, ref.parent_key, f"_lost_{n}", few=False)
         lost = _any([F.col(c) for c in rows.columns if c.startswith("_lost_")])
         for reason, keys in extra.items():
             rows = rows.join(keys.select(F.col(spec.key).alias("_of"), F.lit(reason).alias(f"_{reason}")), F.col(spec.key) == F.col("_of"), "left").drop("_of")
         found = F.array(F.when(lost, F.lit("reference")), *[F.col(f"_{reason}") for reason in extra])
-        reasons = F.array_sort(F.array_distinct(F.concat("_own", F.array_compact(found))))
-        judged[spec.name] = rows.select(*spec.column_names, reasons.alias("reasons")).checkpoint()
+        reasons = F.array_sort(F.array_distinct(F.concat(own, F.array_compact(found))))
+        # in columns, because what follows reads only the keys or only some of the rows
+        judged[spec.name] = stored(rows.select(*spec.column_names, reasons.alias("reasons")), spec.name)
     staged, report = {}, None
     for spec in SHOP_SPECS:
         kept, refused = (judged[spec.name].filter(F.size("reasons") == 0), judged[spec.name].filter(F.size("reasons") > 0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from martworks import jobs
+from martworks.operators.checks import has_parent
 
 CHECKED = [jobs.mart, jobs.revenue_by_category, jobs.top_customers, jobs.top_products, jobs.order_status_share,
            jobs.customer_rfm, jobs.cohort_retention, jobs.frequent_product_pairs, jobs.check_foreign_key,
@@ -71,3 +72,10 @@ def test_cube_does_not_repeat_buyers_for_every_combination(spark, data_root):
 
 def test_segments_read_the_mart_once(spark, data_root):
     assert "order_details" not in _plan(jobs.customer_segments(spark, f"{data_root}/sf0.001"))
+
+
+def test_many_rows_are_computed_once_to_find_their_parents(spark, unbroadcast):
+    lines, orders = spark.range(20).selectExpr("id % 7 AS order_id"), spark.range(5).withColumnRenamed("id", "order_id")
+    found = has_parent(lines, "order_id", orders, "order_id", "lost", few=False)
+    assert _plan(found).count("Range (") == 2
+    assert sorted(r.order_id for r in found.filter("lost").collect()) == [5, 5, 5, 6, 6]
