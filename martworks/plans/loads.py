@@ -291,7 +291,8 @@ def missing_rows(logged: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         return ranged(rows.select(key)).groupBy("_range").agg(
             F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64(F.col(key).cast("long"))).alias("_keys"))
 
-    unequal = sums(logged).join(sums(stored), ["_range", "_n", "_keys"], "left_anti").select("_range")
+    # one row per range at most, so it goes to the keys rather than all keys to it
+    unequal = F.broadcast(sums(logged).join(sums(stored), ["_range", "_n", "_keys"], "left_anti").select("_range"))
     held = ranged(stored.select(key)).join(unequal, "_range", "left_semi").select(key)
     return ranged(logged).join(unequal, "_range", "left_semi").drop("_range").join(held, key, "left_anti")
 

@@ -158,6 +158,12 @@ def build_incremental_mart(spark: SparkSession, store: CatalogStore, table: str
     return base
 
 
+def sales_of_lines(lines: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Mart rows of some order lines; only the orders of these lines are joined to their buyers."""
+    bought = tables["shop_orders"].join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    return sales_analysis(tables["shop_users"], bought, lines, tables["products"], tables["product_categories"])
+
+
 def refresh_incremental_mart(spark: SparkSession, store: CatalogStore, table: str = MART_TABLE) -> DataFrame:
     """Add mart rows for order lines loaded since the last refresh; return the whole mart.
 
@@ -173,11 +179,7 @@ def refresh_incremental_mart(spark: SparkSession, store: CatalogStore, table: st
     order_to = orders.agg(F.max("order_id")).first()[0] or order_hwm
     if line_to > line_hwm or order_to > order_hwm:
         fresh = details.filter((F.col("order_detail_id") > line_hwm) | (F.col("order_id") > order_hwm))
-        t = {name: store.read(spark, name) for name in SHOP_TABLES}
-        # only the orders of these lines, and only their buyers, are joined
-        bought = t["shop_orders"].join(fresh.select("order_id").distinct(), "order_id", "left_semi")
-        buyers = t["shop_users"].join(bought.select("user_id").distinct(), "user_id", "left_semi")
-        delta = sales_analysis(buyers, bought, fresh, t["products"], t["product_categories"])
+        delta = sales_of_lines(fresh, {name: store.read(spark, name) for name in SHOP_TABLES})
         name = f"{table}{DELTA_PREFIX}{max(line_to, line_hwm)}_{max(order_to, order_hwm)}"
         materialize(delta, store, name)
     _publish_view(spark, store, table)

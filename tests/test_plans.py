@@ -6,6 +6,10 @@ import pytest
 
 from martworks import jobs
 from martworks.operators.checks import has_parent
+from martworks.plans.loads import missing_rows
+from martworks.plans.marts import sales_of_lines
+from martworks.schema import SHOP_TABLES
+from martworks.sources.stores import FolderStore
 
 CHECKED = [jobs.mart, jobs.revenue_by_category, jobs.top_customers, jobs.top_products, jobs.order_status_share,
            jobs.customer_rfm, jobs.cohort_retention, jobs.frequent_product_pairs, jobs.check_foreign_key,
@@ -74,6 +78,19 @@ def test_segments_read_the_mart_once(spark, data_root):
     assert "order_details" not in _plan(jobs.customer_segments(spark, f"{data_root}/sf0.001"))
 
 
+def test_refresh_reads_and_shuffles_orders_once(spark, data_root, unbroadcast):
+    tables = {name: FolderStore(f"{data_root}/sf0.001").read(spark, name) for name in SHOP_TABLES}
+    plan = _plan(sales_of_lines(tables["order_details"].filter("order_detail_id > 100"), tables))
+    assert sum("FileScan" in line and "shop_orders.parquet" in line for line in plan.split("\n")) == 1
+
+
+def test_stored_keys_are_not_shuffled_to_find_their_range(spark, unbroadcast):
+    orders = spark.range(10).withColumnRenamed("id", "order_id")
+    plan = _plan(missing_rows(orders, orders.filter("order_id < 5"), "order_id"))
+    by_range = [line for line in plan.split("\n") if "LeftSemi" in line]
+    assert len(by_range) == 2 and all("BroadcastHashJoin" in line for line in by_range)
+
+
 def test_many_rows_are_computed_once_to_find_their_parents(spark, unbroadcast):
     lines, orders = spark.range(20).selectExpr("id % 7 AS order_id"), spark.range(5).withColumnRenamed("id", "order_id")
     found = has_parent(lines, "order_id", orders, "order_id", "lost", few=False)
