@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -64,6 +65,13 @@ def test_encoding_equals_the_reference_encoder(spark, texts):
     assert {r.doc_id: r.decoded for r in decoded.collect()} == {n: got[n].decoded for n in range(8)}
 
 
+def test_few_texts_are_encoded_at_once():
+    texts = pa.array(["word " * 1000, None] * 1000)
+    groups = list(bpe._groups(texts))
+    assert [t for group in groups for t in group] == texts.to_pylist()
+    assert max(sum(len(t or "") for t in group) for group in groups) < 1_000_000
+
+
 @pytest.mark.parametrize("group", [substrings.GROUP_SUFFIXES, 1])
 def test_passages_go_where_a_smaller_id_holds_them(spark, texts, group):
     # words said over and over, in periods shorter and longer than the window
