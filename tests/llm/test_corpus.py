@@ -254,6 +254,12 @@ def test_lines_equal_all_pairs(spark):
     assert out == {n: None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone[n]) for n, t in enumerate(held)}
 
 
+def test_lines_lose_outer_white_space_only(spark):
+    held = [f"{a}a b{b}" for a in ["", *lines.OUTER, "\t \r"] for b in ["", *lines.OUTER, " \x0b"]]
+    got = lines._lines(spark.createDataFrame([(1, "\n".join([*held, " \t", "\x0c"]))], "id long, text string")).collect()
+    assert [(r.at, r.line) for r in got] == [(n, "a b") for n in range(len(held))]
+
+
 def test_alike_lines_of_one_form_are_found(spark):
     # made-up lines: one form filled in 300 ways, each in two spellings
     form, rng = "The shop confirms that the order has been sent to the address below and thanks you, {} and good bye until the next time", random.Random(6)
